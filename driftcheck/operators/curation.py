@@ -50,3 +50,51 @@ def write_curated(curated: DataFrame, path: str) -> DataFrame:
     )
     stored = curated.sparkSession.read.schema(curated.schema).parquet(path)
     return stored.select(*curated.columns)
+
+
+def _stored(spark, path: str, schema: str):
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def merge_restatements(
+    facts: DataFrame,
+    manifest: DataFrame,
+    table_path: str,
+    ledger_path: str,
+    *,
+    buckets: int = 64,
+) -> DataFrame:
+    """Upsert deliveries into the stored curated table by ``row_id``; return the stored table.
+
+    On the first run the table is built from the rows of ``complete`` and
+    ``partial`` deliveries.  Every ``replacement`` delivery not yet listed
+    in the ledger at ``ledger_path`` is then merged: a version replaces the
+    stored one when it is newer (later ``loaded_at``, then larger
+    ``delivery_id``), and a new ``row_id`` is inserted.  Because the newest
+    version always wins, merging pending replacements together gives the
+    same table as merging them one by one in delivery order, and merging a
+    delivery again changes nothing.  Merged delivery ids are appended to
+    the ledger after their rows are stored.
+    """
+    from driftcheck.streaming.jobs import merge_latest
+
+    spark = facts.sparkSession
+    ledger = _stored(spark, ledger_path, "delivery_id bigint, status string")
+    known = manifest.select("delivery_id", "status").join(ledger.select("delivery_id"), "delivery_id", "left_anti")
+    base = known.where(F.col("status").isin("complete", "partial"))
+    replacements = known.where(F.col("status") == "replacement")
+    for deliveries in (base, replacements):
+        pending = deliveries.persist()
+        if pending.limit(1).count():
+            rows = facts.join(pending.select("delivery_id"), "delivery_id", "left_semi").select(*facts.columns)
+            merge_latest(rows, table_path, buckets)
+            pending.write.mode("append").parquet(ledger_path)
+        pending.unpersist()
+    return spark.read.parquet(table_path).select(*facts.columns)

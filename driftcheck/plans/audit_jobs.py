@@ -123,3 +123,18 @@ def quarantine_rule_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def rule_version_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules added, removed or changed between consecutive rule files."""
     return rule_files.rule_version_diff(read_table(spark, tables_dir, "rule_file_lines"))
+
+
+def merge_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table built from complete deliveries with every replacement merged in."""
+    import os
+
+    from driftcheck.operators.curation import merge_restatements
+
+    run = new_run_dir(spark, "merge_restatements")
+    return merge_restatements(
+        _facts(spark, tables_dir),
+        read_table(spark, tables_dir, "snapshot_manifest"),
+        os.path.join(run, "curated"),
+        os.path.join(run, "merged_deliveries"),
+    )

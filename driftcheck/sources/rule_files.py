@@ -30,15 +30,21 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
     A rule file is configuration sized, so each file is read whole and
     split into numbered lines; files are spread over tasks.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     named = files.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.split("value", "\n").alias("_lines"),
+    )
+    lines = named.select(
+        "file_name",
+        F.size("_lines").alias("_n"),
+        F.posexplode("_lines").alias("pos", "line"),
     )
-    lines = named.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    with_numbers = lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     # A final newline ends the last line; it does not start an empty one.
-    last = F.max("line_no").over(Window.partitionBy("file_name"))
-    return with_numbers.where(~((F.col("line_no") == last) & (F.col("line") == "")))
+    trailing = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
 
 
 def _classified(lines: DataFrame) -> DataFrame:

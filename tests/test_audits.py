@@ -27,6 +27,7 @@ NAMES = [
     "read_threshold_rules",
     "quarantine_rule_lines",
     "rule_version_diff",
+    "merge_restatements",
 ]
 
 
@@ -37,3 +38,19 @@ def test_matches_reference_sql(spark, request, which, name):
     got = getattr(audit_jobs, f"{name}_job")(spark, tables).collect()
     want = duck_rows(tables, reference_sql(f"plans/{name}.sql"))
     assert_same_rows(got, want)
+
+
+def test_merge_restatements_equals_curated_and_is_idempotent(spark, odd, tmp_path):
+    from driftcheck.operators.curation import merge_restatements
+    from driftcheck.sources.tables import read_table
+
+    facts = read_table(spark, odd, "allocation_facts")
+    manifest = read_table(spark, odd, "snapshot_manifest")
+    table, ledger = str(tmp_path / "curated"), str(tmp_path / "ledger")
+    first = merge_restatements(facts, manifest, table, ledger, buckets=8).collect()
+    want = duck_rows(odd, reference_sql("plans/curate_allocation_snapshot.sql"))
+    assert_same_rows(first, want)
+    again = merge_restatements(facts, manifest, table, ledger, buckets=8).collect()
+    assert_same_rows(again, want)
+    merged = spark.read.parquet(ledger)
+    assert merged.count() == manifest.count() == merged.select("delivery_id").distinct().count()
