@@ -260,3 +260,10 @@ def breach_threshold_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame
         )
     )
 
+
+
+def trimmed_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and country: mean monthly amount after repeatedly removing outlier months."""
+    from driftcheck.operators.baselines import trimmed_baseline
+
+    return trimmed_baseline(_facts(spark, tables_dir), ["dataset", "country"], FIRST_PERIOD, LAST_PERIOD)

@@ -33,3 +33,46 @@ def test_matches_reference_sql(spark, request, which, module, name):
     got = getattr(module, f"{name}_job")(spark, tables).collect()
     want = duck_rows(tables, reference_sql(f"plans/{name}.sql"))
     assert_same_rows(got, want)
+
+
+def _brute_trim(values, width=2.5):
+    kept = list(values)
+    rounds = 0
+    while True:
+        mean = sum(kept) / len(kept)
+        spread = (sum((x - mean) ** 2 for x in kept) / len(kept)) ** 0.5
+        far = [x for x in kept if abs(x - mean) > width * spread]
+        if not far:
+            return len(kept), mean, spread, rounds
+        kept = [x for x in kept if abs(x - mean) <= width * spread]
+        rounds += 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trimmed_baseline_matches_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in history_jobs.trimmed_baseline_job(spark, tables).collect()}
+    sums = duck_rows(
+        tables,
+        "SELECT dataset, country, CAST(substr(period, 1, 4) AS INT) * 12 + CAST(substr(period, 6, 2) AS INT) - 1, "
+        "coalesce(sum(amount), 0) FROM allocation_facts "
+        "WHERE regexp_matches(period, '^[0-9]{4}-(0[1-9]|1[0-2])-01$') GROUP BY ALL",
+    )
+    series = {}
+    for d, c, idx, amount in sums:
+        series.setdefault((d, c), {})[idx] = float(amount)
+    assert set(got) == set(series)
+    for key, months in series.items():
+        values = [months.get(i, 0.0) for i in range(2024 * 12, 2025 * 12 + 12)]
+        kept, mean, spread, rounds = _brute_trim(values)
+        g = got[key]
+        assert g[0] == kept and g[3] == rounds, key
+        assert g[1] == pytest.approx(mean, rel=1e-9, abs=1e-6)
+        assert g[2] == pytest.approx(spread, rel=1e-9, abs=1e-6)
+
+
+def test_trimming_removes_an_obvious_outlier():
+    from driftcheck.operators.baselines import trim_outliers
+
+    kept, mean, spread, rounds = trim_outliers([10.0, 12.0] * 10 + [1000.0], 2.5)
+    assert (kept, mean, spread, rounds) == (20, 11.0, 1.0, 1)
