@@ -74,3 +74,53 @@ def trimmed_baseline(
         return pd.DataFrame([row])
 
     return series.groupBy(*keys).applyInPandas(per_key, schema)
+
+
+def trend_forecast(
+    series: DataFrame, keys: list[str], history: int = 6, band: float = 3.0, min_points: int = 3
+) -> DataFrame:
+    """Forecast each month from a straight line fitted to the ``history`` months before it.
+
+    Adds one month past the end of every series (its ``actual`` is NULL),
+    so the last row is next month's forecast.  ``flagged`` marks months
+    whose actual amount lies outside ``forecast +/- band * spread``, where
+    spread is the standard deviation of the fitted months (at least 1% of
+    the forecast, so a flat history does not flag every cent).  The fit
+    uses window sums over a frame of at most ``history`` rows per key.
+    """
+    from pyspark.sql import Window
+
+    last = series.groupBy(*keys).agg(F.max("idx").alias("_last"))
+    extra = last.select(*keys, (F.col("_last") + 1).alias("idx"), F.lit(None).cast("double").alias("amount"))
+    rows = series.select(*keys, "idx", "amount").unionByName(extra)
+    w = Window.partitionBy(*keys).orderBy("idx").rowsBetween(-history, -1)
+    t = F.col("idx").cast("double")
+    y = F.col("amount")
+    stats = rows.select(
+        *keys,
+        "idx",
+        "amount",
+        F.count(y).over(w).alias("_n"),
+        F.sum(t).over(w).alias("_st"),
+        F.sum(y).over(w).alias("_sy"),
+        F.sum(t * y).over(w).alias("_sty"),
+        F.sum(t * t).over(w).alias("_stt"),
+        F.stddev_pop(y).over(w).alias("_sd"),
+    )
+    n = F.col("_n").cast("double")
+    denom = n * F.col("_stt") - F.col("_st") * F.col("_st")
+    slope = F.when(denom != 0, (n * F.col("_sty") - F.col("_st") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
+    intercept = (F.col("_sy") - slope * F.col("_st")) / n
+    forecast = F.when(F.col("_n") >= min_points, intercept + slope * t)
+    spread = F.greatest(F.col("_sd"), F.abs(forecast) * 0.01)
+    out = stats.select(*keys, "idx", F.col("amount").alias("actual"), forecast.alias("forecast"), spread.alias("spread"))
+    return out.select(
+        *keys,
+        "idx",
+        "actual",
+        "forecast",
+        (F.col("forecast") - band * F.col("spread")).alias("lower"),
+        (F.col("forecast") + band * F.col("spread")).alias("upper"),
+        (F.col("actual") - F.col("forecast")).alias("deviation"),
+        F.coalesce(F.abs(F.col("actual") - F.col("forecast")) > band * F.col("spread"), F.lit(False)).alias("flagged"),
+    )
