@@ -65,6 +65,30 @@ def side_sums(
     )
 
 
+def side_sums_by_label(
+    rows: DataFrame,
+    label_column: str,
+    current_label: str,
+    previous_label: str,
+    dimensions: list[str],
+    metrics: list[str],
+) -> DataFrame:
+    """``side_sums`` for two snapshots held in one DataFrame, told apart by a label column.
+
+    One branch, one scan: rows labelled ``current_label`` are the current
+    side, ``previous_label`` the previous side, all others are ignored.
+    """
+    labelled = rows.where(F.col(label_column).isin(current_label, previous_label))
+    is_cur = F.col(label_column) == F.lit(current_label)
+    is_prev = F.col(label_column) == F.lit(previous_label)
+    return labelled.groupBy(*dimensions).agg(
+        *[F.sum(F.when(is_cur, F.col(m))).alias(f"{m}_current") for m in metrics],
+        *[F.sum(F.when(is_prev, F.col(m))).alias(f"{m}_previous") for m in metrics],
+        F.count_if(is_cur).alias("current_rows"),
+        F.count_if(is_prev).alias("previous_rows"),
+    )
+
+
 def match_sides(
     summed: DataFrame,
     dimensions: list[str],

@@ -98,3 +98,29 @@ def merge_restatements(
             pending.write.mode("append").parquet(ledger_path)
         pending.unpersist()
     return spark.read.parquet(table_path).select(*facts.columns)
+
+
+def latest_versions_in(
+    facts: DataFrame, dataset: str, periods: list[str], columns: list[str], key: str = "row_id"
+) -> DataFrame:
+    """The curated rows whose latest version belongs to ``dataset`` and one of ``periods``.
+
+    Equal to ``latest_versions(facts)`` filtered to those snapshots, but the
+    full-table step only reads the narrow version columns (key, load time,
+    delivery, dataset, period): the winning delivery per key is found
+    there, and only the target snapshots' rows (read with pushed-down
+    filters) are joined to it.  Wide columns such as memo text are never
+    shuffled, and only ``columns`` are returned.
+    """
+    winners = (
+        facts.select(key, "loaded_at", "delivery_id", "dataset", "period")
+        .groupBy(key)
+        .agg(F.max_by(F.struct("delivery_id", "dataset", "period"), version_key()).alias("_w"))
+        .where((F.col("_w.dataset") == F.lit(dataset)) & F.col("_w.period").isin(*periods))
+        .select(key, F.col("_w.delivery_id").alias("delivery_id"))
+    )
+    targets = facts.where((F.col("dataset") == F.lit(dataset)) & F.col("period").isin(*periods))
+    needed = list(dict.fromkeys([key, "delivery_id", *columns]))
+    kept = targets.select(*needed).join(winners, [key, "delivery_id"], "left_semi")
+    # Rows equal in key and delivery are copies: keep one of each.
+    return kept.dropDuplicates([key, "delivery_id"]).select(*columns)

@@ -16,10 +16,13 @@ from driftcheck.operators.breaches import rank_breaches
 from driftcheck.operators.compare import (
     aggregate_period,
     align_periods,
+    match_sides,
     percent_change_table,
     period_delta,
+    side_sums_by_label,
 )
-from driftcheck.operators.curation import latest_versions
+from driftcheck.operators.curation import latest_versions_in
+from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.report import render_table_text
 from driftcheck.operators.rules import (
     attach_thresholds,
@@ -29,7 +32,7 @@ from driftcheck.operators.rules import (
     select_module_rules,
 )
 from driftcheck.operators.snapshot import filter_period, select_snapshot
-from driftcheck.plans.check import threshold_breaches, wide_rules
+from driftcheck.plans.check import breaches_from_totals, threshold_breaches, wide_rules
 from driftcheck.plans.validate import input_coverage, validate_periods
 from driftcheck.sources.tables import new_run_dir, read_table
 from driftcheck.spec import STANDARD_TYPES, CheckSpec
@@ -92,18 +95,28 @@ def _variant(**changes) -> CheckSpec:
 
 
 def curated_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship check on the curated snapshot: one latest version per row id."""
-    facts = latest_versions(read_table(spark, tables_dir, "allocation_facts"))
-    current = select_snapshot(facts, "alloc_final", CURRENT_PERIOD)
-    previous = select_snapshot(facts, "alloc_final", PREVIOUS_PERIOD)
-    return threshold_breaches(current, previous, _rules(spark, tables_dir), ALLOCATION_CHECK)
+    """The flagship check on the curated snapshot: one latest version per row id.
+
+    Only the narrow version columns of the whole table take part in
+    curation; the two months' rows are read with pushed-down filters and
+    summed in one pass.
+    """
+    spec = ALLOCATION_CHECK
+    rows = latest_versions_in(
+        read_table(spark, tables_dir, "allocation_facts"),
+        spec.dataset,
+        [CURRENT_PERIOD, PREVIOUS_PERIOD],
+        ["period", *DIMS, *METRICS],
+    )
+    summed = side_sums_by_label(rows, "period", CURRENT_PERIOD, PREVIOUS_PERIOD, DIMS, METRICS)
+    return breaches_from_totals(match_sides(summed, DIMS, METRICS), _rules(spark, tables_dir), spec)
 
 
 def site_enriched_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship breaches with each site's region, name and closing date, for routing."""
     breaches = threshold_breaches_job(spark, tables_dir)
-    sites = read_table(spark, tables_dir, "sites").select(
-        F.col("site").alias("_site"), "region", "site_name", "closed_on"
+    sites = broadcast_if_bounded(
+        read_table(spark, tables_dir, "sites").select(F.col("site").alias("_site"), "region", "site_name", "closed_on")
     )
     joined = breaches.join(sites, breaches["site"] == sites["_site"], "left")
     return joined.select(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftcheck.functions.change import THRESHOLD_TYPE
+from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.rule_audits import RULE_KEY
 
 FIELD_COUNT = 5
@@ -125,7 +126,7 @@ def rule_version_diff(lines: DataFrame) -> DataFrame:
     )
     files = files.withColumn("next_file", F.lead("file_name").over(order))
     files = files.withColumn("prev_file", F.lag("file_name").over(order))
-    indexed = values.join(F.broadcast(files), "file_name")
+    indexed = values.join(broadcast_if_bounded(files), "file_name")
     old_side = indexed.where(F.col("next_file").isNotNull()).select(
         F.col("file_name").alias("from_file"),
         F.col("next_file").alias("to_file"),
