@@ -44,9 +44,18 @@ def totals_for(current: DataFrame, previous: DataFrame, spec: CheckSpec) -> Data
 
 
 def breaches_from_totals(
-    totals: DataFrame, rules: DataFrame, spec: CheckSpec, *, broadcast_rules: bool = False
+    totals: DataFrame,
+    rules: DataFrame,
+    spec: CheckSpec,
+    *,
+    broadcast_rules: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
-    """Percent change, thresholds and breach test over already summed groups."""
+    """Percent change, thresholds and breach test over already summed groups.
+
+    ``ordered=False`` skips the final sort, for results that are stored
+    (a stored table keeps no row order) and ordered again where read.
+    """
     dims = list(spec.dimensions)
     percents = totals.select(*dims, *percent_columns(totals, spec.metric_names))
     rules_wide = wide_rules(rules, spec)
@@ -54,7 +63,8 @@ def breaches_from_totals(
     filled = fill_default_thresholds(joined, spec.default, spec.threshold_columns)
     kept = breach_filter(filled, list(spec.metrics))
     columns = dims + [f"{m}_pct_change" for m in spec.metric_names] + spec.threshold_columns
-    return sort_breaches(kept.select(*columns), dims)
+    result = kept.select(*columns)
+    return sort_breaches(result, dims) if ordered else result
 
 
 def threshold_breaches(

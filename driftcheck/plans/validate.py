@@ -175,7 +175,11 @@ def validate_periods(
                 include_vanished=spec.include_vanished,
             )
             found = breaches_from_totals(
-                totals, rules, spec, broadcast_rules=metric_rules <= BROADCAST_RULE_LIMIT
+                totals,
+                rules,
+                spec,
+                broadcast_rules=metric_rules <= BROADCAST_RULE_LIMIT,
+                ordered=output_dir is None,
             )
             breaches = _materialize(found, _sub(output_dir, "breaches"), cached)
             breach_count = breaches.count()

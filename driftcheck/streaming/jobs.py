@@ -177,6 +177,6 @@ def stream_breach_watch(
             null_safe_keys=spec.null_safe_keys,
             include_vanished=spec.include_vanished,
         )
-        breaches_from_totals(totals, rules, spec).write.mode("overwrite").parquet(output)
+        breaches_from_totals(totals, rules, spec, ordered=False).write.mode("overwrite").parquet(output)
 
     _run(sums.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint)
