@@ -249,3 +249,126 @@ def top_k_per_key(
     survivors = first.where(F.col("_r") <= k).drop("_r", "_bucket")
     ranked = survivors.withColumn(rank_name, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int"))
+
+
+def check_calendar(
+    facts: DataFrame,
+    rules: DataFrame,
+    owners: DataFrame,
+    dimensions: list[str],
+    metric_types: list[tuple[str, str]],
+    scope_column: str,
+    first_period: str,
+    last_period: str,
+    default: Decimal | int,
+) -> DataFrame:
+    """The guarded check for every dataset and every consecutive month pair, in one plan.
+
+    ``owners`` maps each dataset to the pipeline and module whose rules
+    apply.  Per (dataset, month): status (as a single guarded run would
+    give it), row counts of both months, current groups and breaching
+    groups.  Each group's monthly sums are sent to their own month (as
+    current) and to the next month (as previous), so all pairs come from
+    one aggregation; months without rows still get a row from a calendar
+    generated per dataset.
+    """
+    from functools import reduce
+    from operator import or_
+
+    metrics = [m for m, _ in metric_types]
+    lo, hi = month_index_of(first_period), month_index_of(last_period)
+    rows = facts.where(is_well_formed("period")).select(
+        "dataset", *dimensions, month_index("period").alias("idx"), *metrics
+    )
+    monthly = rows.groupBy("dataset", *dimensions, "idx").agg(
+        *[F.sum(m).alias(m) for m in metrics], F.count(F.lit(1)).alias("_n")
+    )
+    spread = monthly.select("*", F.explode(_targets([(0, "cur"), (1, "prev")])).alias("t"))
+    target = F.col("idx") + F.col("t.shift")
+    is_cur = F.col("t.role") == "cur"
+    is_prev = F.col("t.role") == "prev"
+    paired = (
+        spread.where(target.between(lo, hi))
+        .groupBy("dataset", *dimensions, target.alias("idx"))
+        .agg(
+            *[F.sum(F.when(is_cur, F.col(m))).alias(f"{m}_current") for m in metrics],
+            *[F.sum(F.when(is_prev, F.col(m))).alias(f"{m}_previous") for m in metrics],
+            F.coalesce(F.sum(F.when(is_cur, F.col("_n"))), F.lit(0)).alias("current_rows"),
+            F.coalesce(F.sum(F.when(is_prev, F.col("_n"))), F.lit(0)).alias("previous_rows"),
+        )
+    )
+    null_key = reduce(or_, [F.col(d).isNull() for d in dimensions])
+    matched = (F.col("previous_rows") > 0) & ~null_key
+    percents = paired.select(
+        "dataset",
+        scope_column,
+        "idx",
+        "current_rows",
+        "previous_rows",
+        *[
+            exact_percent_change(f"{m}_current", F.when(matched, F.col(f"{m}_previous"))).alias(f"{m}_pct")
+            for m in metrics
+        ],
+    )
+    types = list(dict.fromkeys(t for _, t in metric_types))
+    wide = (
+        rules.where(F.col("metric_type").isin(*types))
+        .groupBy("pipeline", "module", F.col("country_code").alias("_scope"))
+        .agg(*[F.max(F.when(F.col("metric_type") == t, F.col("threshold"))).alias(f"_t_{t}") for t in types])
+        .join(F.broadcast(owners), ["pipeline", "module"])
+        .drop("pipeline", "module")
+        .withColumnRenamed("dataset", "_dataset")
+    )
+    joined = percents.join(
+        wide, (percents["dataset"] == wide["_dataset"]) & (percents[scope_column] == wide["_scope"]), "left"
+    )
+    fallback = F.lit(Decimal(str(default))).cast("decimal(22,2)")
+    breach = reduce(
+        or_,
+        [
+            F.coalesce(F.abs(F.col(f"{m}_pct")) > F.coalesce(F.col(f"_t_{t}"), fallback), F.lit(False))
+            for m, t in metric_types
+        ],
+    )
+    has_cur = F.col("current_rows") > 0
+    per_month = joined.groupBy("dataset", "idx").agg(
+        F.sum("current_rows").alias("current_rows"),
+        F.sum("previous_rows").alias("previous_rows"),
+        F.count_if(has_cur).alias("groups"),
+        F.count_if(has_cur & breach).alias("breaching_groups"),
+    )
+    module_rules = rules.groupBy("pipeline", "module").agg(
+        F.count(F.lit(1)).alias("_module_rules"),
+        F.count_if(F.col("metric_type").isin(*types)).alias("_metric_rules"),
+    )
+    calendar = (
+        owners.join(module_rules, ["pipeline", "module"], "left")
+        .select(
+            "dataset",
+            F.coalesce(F.col("_module_rules"), F.lit(0)).alias("_module_rules"),
+            F.coalesce(F.col("_metric_rules"), F.lit(0)).alias("_metric_rules"),
+            F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("idx"),
+        )
+    )
+    out = calendar.join(per_month, ["dataset", "idx"], "left")
+    c_rows = F.coalesce(F.col("current_rows"), F.lit(0)).cast("bigint")
+    p_rows = F.coalesce(F.col("previous_rows"), F.lit(0)).cast("bigint")
+    breaching = F.coalesce(F.col("breaching_groups"), F.lit(0)).cast("bigint")
+    status = (
+        F.when(F.col("_module_rules") == 0, "NO_MODULE_RULES")
+        .when(F.col("_metric_rules") == 0, "NO_METRIC_RULES")
+        .when(c_rows == 0, "CURRENT_EMPTY")
+        .when(p_rows == 0, "PREVIOUS_EMPTY")
+        .when(breaching == 0, "PASSED")
+        .otherwise("BREACHED")
+    )
+    ran = (F.col("_module_rules") > 0) & (F.col("_metric_rules") > 0)
+    return out.select(
+        "dataset",
+        label_of("idx").alias("period"),
+        status.alias("status"),
+        F.when(ran, c_rows).alias("current_rows"),
+        F.when(ran & (c_rows > 0), p_rows).alias("previous_rows"),
+        F.coalesce(F.col("groups"), F.lit(0)).cast("bigint").alias("groups"),
+        F.when(status == "BREACHED", breaching).otherwise(F.lit(0).cast("bigint")).alias("breaching_groups"),
+    )

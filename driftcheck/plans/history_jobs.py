@@ -267,3 +267,22 @@ def trimmed_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from driftcheck.operators.baselines import trimmed_baseline
 
     return trimmed_baseline(_facts(spark, tables_dir), ["dataset", "country"], FIRST_PERIOD, LAST_PERIOD)
+
+
+def monthly_check_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guarded flagship check for every dataset and month pair of the history: one status row each.
+
+    Each dataset is checked against its owner's rules, by country and
+    site, for cost, units and hours, default 15.
+    """
+    return history.check_calendar(
+        _facts(spark, tables_dir),
+        read_table(spark, tables_dir, "threshold_rules"),
+        owners_frame(spark),
+        ["country", "site"],
+        list(ALLOCATION_CHECK.metrics),
+        "country",
+        FIRST_COMPARED,
+        LAST_PERIOD,
+        DEFAULT_THRESHOLD,
+    )

@@ -76,3 +76,33 @@ def test_trimming_removes_an_obvious_outlier():
 
     kept, mean, spread, rounds = trim_outliers([10.0, 12.0] * 10 + [1000.0], 2.5)
     assert (kept, mean, spread, rounds) == (20, 11.0, 1.0, 1)
+
+
+def test_check_calendar_agrees_with_single_guarded_runs(spark, sf0001):
+    from dataclasses import replace
+
+    from driftcheck.operators.rule_audits import DATASET_OWNERS
+    from driftcheck.operators.snapshot import select_snapshot
+    from driftcheck.plans.allocation_checks import ALLOCATION_CHECK
+    from driftcheck.plans.validate import validate_periods
+    from driftcheck.sources.tables import read_table
+
+    calendar = {(r["dataset"], r["period"]): r for r in history_jobs.monthly_check_calendar_job(spark, sf0001).collect()}
+    assert len(calendar) == 4 * 23
+    facts = read_table(spark, sf0001, "allocation_facts")
+    rules = read_table(spark, sf0001, "threshold_rules")
+    for dataset, pipeline, module in DATASET_OWNERS:
+        for current, previous in (("2025-12-01", "2025-11-01"), ("2024-07-01", "2024-06-01")):
+            spec = replace(
+                ALLOCATION_CHECK, pipeline=pipeline, module=module, dataset=dataset,
+                current_label=current, previous_label=previous,
+            )
+            run = validate_periods(
+                select_snapshot(facts, dataset, current), select_snapshot(facts, dataset, previous), rules, spec
+            )
+            row = calendar[(dataset, current)]
+            assert row["status"] == run.status, (dataset, current)
+            assert row["current_rows"] == run.counts["current_rows"]
+            assert row["previous_rows"] == run.counts["previous_rows"]
+            assert row["breaching_groups"] == run.counts["breach_count"]
+            run.unpersist()
