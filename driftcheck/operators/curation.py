@@ -83,6 +83,7 @@ def merge_restatements(
     delivery again changes nothing.  Merged delivery ids are appended to
     the ledger after their rows are stored.
     """
+    from driftcheck.operators.joins import broadcast_if_bounded
     from driftcheck.streaming.jobs import merge_latest
 
     spark = facts.sparkSession
@@ -93,7 +94,10 @@ def merge_restatements(
     for deliveries in (base, replacements):
         pending = deliveries.persist()
         if pending.limit(1).count():
-            rows = facts.join(pending.select("delivery_id"), "delivery_id", "left_semi").select(*facts.columns)
+            # Manifest rows are few; broadcasting them keeps a delivery that holds a
+            # large share of all rows from landing in one shuffle partition.
+            ids = broadcast_if_bounded(pending.select("delivery_id"))
+            rows = facts.join(ids, "delivery_id", "left_semi").select(*facts.columns)
             merge_latest(rows, table_path, buckets)
             pending.write.mode("append").parquet(ledger_path)
         pending.unpersist()
