@@ -29,15 +29,8 @@ from driftcheck.functions.change import THRESHOLD_TYPE, exact_percent_change
 # Requests are broadcast to the fact scan when the queue is at most this long.
 BROADCAST_REQUEST_LIMIT = 50_000
 
-REQUEST_STATUS = (
-    "NO_MODULE_RULES",
-    "NO_METRIC_RULES",
-    "SCOPE_NOT_A_DIMENSION",
-    "CURRENT_EMPTY",
-    "PREVIOUS_EMPTY",
-    "PASSED",
-    "BREACHED",
-)
+# Status of a request whose filter or columns cannot be evaluated; the
+# others are those of a single guarded run.
 FAILED = "FAILED"
 
 
@@ -84,7 +77,7 @@ def compile_filters(facts: DataFrame, filters: list[str | None]) -> tuple[dict,
             continue
         try:
             facts.select(F.expr(text).cast("boolean")).schema
-        except (AnalysisException, Exception) as err:
+        except AnalysisException as err:
             errors[text] = str(err).splitlines()[0]
             continue
         ids[text] = len(ids) + 1

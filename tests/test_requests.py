@@ -43,3 +43,33 @@ def test_interrupted_batch_resumes_without_redoing_or_duplicating(spark, sf001,
     assert sorted(map(tuple, rows)) == sorted(map(tuple, full))
     stored_breaches = spark.read.parquet(str(tmp_path / "state" / "breach_rows"))
     assert stored_breaches.count() == stored_breaches.distinct().count()
+
+
+def test_a_failing_request_does_not_stop_the_others(spark, sf0001):
+    import datetime as dt
+
+    from driftcheck.operators.batch import run_request_batch
+    from driftcheck.sources.schemas import VALIDATION_REQUESTS
+    from driftcheck.sources.tables import read_table
+
+    facts = read_table(spark, sf0001, "allocation_facts")
+    rules = read_table(spark, sf0001, "threshold_rules")
+    at = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    base = ("allocation", "final_transform", "alloc_final", ["country", "site"], ["amount"], ["Cost"], "country")
+    # Made-up requests: a good one, one with a broken filter, one naming a column that does not exist.
+    requests = spark.createDataFrame(
+        [
+            (1, *base, None, 15, "2025-12-01", "2025-11-01", at),
+            (2, *base, "no_such_column > 1", 15, "2025-12-01", "2025-11-01", at),
+            (3, "allocation", "final_transform", "alloc_final", ["country", "region"], ["amount"], ["Cost"], "country",
+             "amount >", 15, "2025-12-01", "2025-11-01", at),
+            (4, "allocation", "final_transform", "alloc_final", ["country", "bogus"], ["amount"], ["Cost"], "country",
+             None, 15, "2025-12-01", "2025-11-01", at),
+        ],
+        VALIDATION_REQUESTS,
+    )
+    summary, breach_rows = run_request_batch(facts, rules, requests)
+    status = {r["request_id"]: r["status"] for r in summary.collect()}
+    assert status[1] in ("BREACHED", "PASSED")
+    assert status[2] == "FAILED" and status[3] == "FAILED" and status[4] == "FAILED"
+    assert {r["request_id"] for r in breach_rows.collect()} <= {1}
