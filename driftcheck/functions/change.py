@@ -93,3 +93,14 @@ def delta(current: Column | str, previous: Column | str) -> Column:
 
 def is_decimal_like(data_type) -> bool:
     return isinstance(data_type, DecimalType)
+
+
+def exact_double_sum(column: Column | str) -> Column:
+    """Sum of a floating-point column that does not depend on the order of addition.
+
+    Each value is taken as a 12-place decimal and the decimals are summed
+    exactly; only the total is turned back into a double.  A plain double
+    sum differs in its last digits from run to run as partitions arrive in
+    a different order.
+    """
+    return F.sum(_col(column).cast("decimal(38,12)")).cast("double")

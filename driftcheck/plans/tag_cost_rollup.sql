@@ -3,4 +3,4 @@ WITH t AS (
   SELECT unnest(CASE WHEN len(tags) > 0 THEN list_distinct(tags) ELSE [NULL] END) AS tag, period, cost, vcpu_hours
   FROM compute_usage
 )
-SELECT tag, period, count(*) AS rows, sum(cost) AS cost, sum(vcpu_hours) AS vcpu_hours FROM t GROUP BY tag, period
+SELECT tag, period, count(*) AS rows, sum(cost) AS cost, CAST(sum(CAST(vcpu_hours AS DECIMAL(38,12))) AS DOUBLE) AS vcpu_hours FROM t GROUP BY tag, period

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftcheck.functions.change import exact_double_sum
 from driftcheck.plans.check import threshold_breaches
 from driftcheck.sources.tables import read_table
 from driftcheck.spec import CheckSpec
@@ -56,7 +57,7 @@ def tag_cost_rollup(usage: DataFrame) -> DataFrame:
     return exploded.groupBy("tag", "period").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("cost").alias("cost"),
-        F.sum("vcpu_hours").alias("vcpu_hours"),
+        exact_double_sum("vcpu_hours").alias("vcpu_hours"),
     )
 
 
@@ -73,7 +74,7 @@ def team_env_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("cost").alias("cost"),
-        F.sum("vcpu_hours").alias("vcpu_hours"),
+        exact_double_sum("vcpu_hours").alias("vcpu_hours"),
         F.count_distinct("account_id").alias("accounts"),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from driftcheck.functions.change import exact_double_sum
 from driftcheck.functions.periods import MICROS_PER_DAY, is_well_formed, micros, period_end_micros
 from driftcheck.operators.compare import match_sides
 from driftcheck.operators.curation import latest_versions
@@ -88,7 +89,7 @@ def stream_usage_totals(stream: DataFrame, output: str, checkpoint: str) -> None
     totals = once.groupBy("period", "country", "fleet").agg(
         F.count(F.lit(1)).alias("usage_rows"),
         F.sum("cost").alias("cost"),
-        F.sum("vcpu_hours").alias("vcpu_hours"),
+        exact_double_sum("vcpu_hours").alias("vcpu_hours"),
     )
     _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite(output)), checkpoint)
 
