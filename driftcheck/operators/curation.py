@@ -34,20 +34,20 @@ def latest_versions(facts: DataFrame, key: str = "row_id") -> DataFrame:
     return picked.select("_row.*")
 
 
-def write_curated(curated: DataFrame, path: str) -> DataFrame:
+def write_curated(curated: DataFrame, path: str, sizes: DataFrame | None = None) -> DataFrame:
     """Store the curated table partitioned by dataset and period, replacing any earlier run.
 
-    Each task sorts its rows by the partition columns so it writes one file
-    at a time; no extra shuffle concentrates a large snapshot in one task.
-    Returns a DataFrame over the stored rows, read under the curated schema
-    so partition values stay strings.
+    ``sizes`` (``dataset, period, rows``; an upper bound such as the raw
+    row counts) sets how many files each snapshot is written as; without
+    it the counts are taken from ``curated``.  Returns a DataFrame over the
+    stored rows, read under the curated schema so partition values stay
+    strings.
     """
-    (
-        curated.sortWithinPartitions("dataset", "period")
-        .write.mode("overwrite")
-        .partitionBy("dataset", "period")
-        .parquet(path)
-    )
+    from driftcheck.sources.sinks import write_partitioned
+
+    if sizes is None:
+        sizes = curated.groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
+    write_partitioned(curated, path, ["dataset", "period"], sizes, spread_key="row_id")
     stored = curated.sparkSession.read.schema(curated.schema).parquet(path)
     return stored.select(*curated.columns)
 

@@ -8,6 +8,7 @@ exact meaning of its columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftcheck.operators import audits, rule_audits
 from driftcheck.operators.curation import latest_versions, write_curated
@@ -86,8 +87,10 @@ def delivery_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curate_allocation_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated snapshot table, written partitioned by dataset and period."""
-    curated = latest_versions(_facts(spark, tables_dir))
-    return write_curated(curated, new_run_dir(spark, "curated_allocation"))
+    facts = _facts(spark, tables_dir)
+    # Raw row counts per snapshot bound the curated ones and cost one narrow pass.
+    sizes = facts.groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
+    return write_curated(latest_versions(facts), new_run_dir(spark, "curated_allocation"), sizes)
 
 
 def rule_hygiene_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,11 +47,11 @@ def write_snapshot_text(snapshots: DataFrame, path: str, by: list[str]) -> None:
     Every line holds all columns in table order: the folder names repeat
     the snapshot key, the lines keep it too.
     """
-    keyed = snapshots.select("*", *[snapshots[c].alias(f"_{c}") for c in by])
-    (
-        keyed.sortWithinPartitions(*[f"_{c}" for c in by])
-        .write.mode("overwrite")
-        .options(**_text_options())
-        .partitionBy(*[f"_{c}" for c in by])
-        .csv(path)
-    )
+    from pyspark.sql import functions as F
+
+    from driftcheck.sources.sinks import write_partitioned
+
+    keys = [f"_{c}" for c in by]
+    keyed = snapshots.select("*", *[snapshots[c].alias(k) for c, k in zip(by, keys)])
+    sizes = snapshots.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(F.count(F.lit(1)).alias("rows"))
+    write_partitioned(keyed, path, keys, sizes, file_format="csv", options=_text_options())

@@ -109,7 +109,8 @@ def merge_latest(updates: DataFrame, table_path: str, buckets: int) -> None:
     """Merge rows into a stored table keeping the newest version of each ``row_id``.
 
     The table is partitioned by a hash bucket of ``row_id``; only buckets
-    that receive rows are read and rewritten.  Keeping the newest version
+    that receive rows are read and rewritten, one file per bucket, so
+    ``buckets`` should be chosen for buckets of about a gigabyte.  Keeping the newest version
     is idempotent and order-free, so replaying or reordering deliveries
     cannot let an older version win.
     """
@@ -132,7 +133,8 @@ def merge_latest(updates: DataFrame, table_path: str, buckets: int) -> None:
     # Cut the lineage to the files about to be replaced before writing over them.
     newest = newest.checkpoint(eager=True)
     (
-        newest.write.mode("overwrite")
+        newest.repartition(F.col("bucket"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)
