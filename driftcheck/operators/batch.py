@@ -117,6 +117,7 @@ def matched_rows(
     metric_columns: list[str],
     max_metrics: int,
     broadcast_sides: bool,
+    max_dimensions: int = 1,
 ) -> DataFrame:
     """Fact rows paired with every request side they belong to.
 
@@ -134,7 +135,17 @@ def matched_rows(
     return joined.select(
         "request_id",
         "_side",
-        F.transform("dimensions", lambda d: F.element_at(F.col("_dims"), d)).alias("dimension_values"),
+        # Positional lookups stay in generated code (a lambda over the array would not).
+        F.slice(
+            F.array(
+                *[
+                    F.try_element_at(F.col("_dims"), F.try_element_at("dimensions", F.lit(i)))
+                    for i in range(1, max_dimensions + 1)
+                ]
+            ),
+            1,
+            F.size("dimensions"),
+        ).alias("dimension_values"),
         *[
             F.when(F.size("metrics") >= i, F.element_at(F.col("_mets"), F.element_at("metrics", i))).alias(f"_m{i}")
             for i in range(1, max_metrics + 1)
@@ -227,6 +238,7 @@ def run_request_batch(
     stats = requests.agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.size("metrics")).alias("k"),
+        F.max(F.size("dimensions")).alias("d"),
         F.collect_set("filter_condition").alias("filters"),
         F.array_distinct(F.flatten(F.collect_set("dimensions"))).alias("dims"),
         F.array_distinct(F.flatten(F.collect_set("metrics"))).alias("mets"),
@@ -260,8 +272,12 @@ def run_request_batch(
         metric_columns or [facts.columns[0]],
         max_metrics,
         broadcast_sides=int(stats["n"]) <= BROADCAST_REQUEST_LIMIT,
+        max_dimensions=max(int(stats["d"] or 0), 1),
     )
-    groups = group_sums(rows, max_metrics)
+    # The group sums feed the counts, the breach test and both outputs:
+    # store them once (they are far smaller than the facts) instead of
+    # recomputing the scan for every use.
+    groups = group_sums(rows, max_metrics).checkpoint(eager=True)
     counts = groups.groupBy("request_id").agg(
         F.sum("_cur_rows").alias("_c_rows"), F.sum("_prev_rows").alias("_p_rows")
     )
