@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from driftcheck.functions.change import THRESHOLD_TYPE, exact_percent_change
+from driftcheck.sources.tables import shared_dir
 
 # Requests are broadcast to the fact scan when the queue is at most this long.
 BROADCAST_REQUEST_LIMIT = 50_000
@@ -277,6 +278,7 @@ def run_request_batch(
     # The group sums feed the counts, the breach test and both outputs:
     # store them once (they are far smaller than the facts) instead of
     # recomputing the scan for every use.
+    shared_dir(facts.sparkSession)
     groups = group_sums(rows, max_metrics).checkpoint(eager=True)
     counts = groups.groupBy("request_id").agg(
         F.sum("_cur_rows").alias("_c_rows"), F.sum("_prev_rows").alias("_p_rows")

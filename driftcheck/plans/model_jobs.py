@@ -13,15 +13,22 @@ from driftcheck.sources.tables import new_run_dir, read_table
 HOLDOUT_MODULUS = 5
 
 
+def _ensure_checkpoints(spark: SparkSession) -> None:
+    from driftcheck.sources.tables import shared_dir
+
+    shared_dir(spark)
+
+
 def breach_triage_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issue probability for held-out and unreviewed alerts, from a model fitted on the rest.
 
     Rows with ``review_id % 5 = 0`` are held out of training; the fitted
     model is stored so new alerts can be scored without refitting.
     """
+    _ensure_checkpoints(spark)
     reviews = read_table(spark, tables_dir, "alert_reviews")
     facts = read_table(spark, tables_dir, "allocation_facts")
-    features = triage.alert_features(reviews, facts).persist()
+    features = triage.alert_features(reviews, facts).checkpoint()
     held_out = F.col("review_id") % HOLDOUT_MODULUS == 0
     model = triage.fit_triage_model(features.where(~held_out))
     model.write().overwrite().save(os.path.join(new_run_dir(spark, "triage_model"), "model"))
@@ -81,11 +88,12 @@ def site_profile_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame
     from driftcheck.operators.clusters import cluster_shapes, cluster_thresholds, site_shapes
     from driftcheck.plans.history_jobs import FIRST_PERIOD, LAST_PERIOD
 
+    _ensure_checkpoints(spark)
     facts = read_table(spark, tables_dir, "allocation_facts").where(
         (F.col("dataset") == "alloc_final") & F.col("site").isNotNull()
     )
-    series = monthly_series(facts, ["site"], FIRST_PERIOD, LAST_PERIOD).persist()
-    assigned = cluster_shapes(site_shapes(series, "site"), k=4, seed=7).persist()
+    series = monthly_series(facts, ["site"], FIRST_PERIOD, LAST_PERIOD).checkpoint()
+    assigned = cluster_shapes(site_shapes(series, "site"), k=4, seed=7).checkpoint()
     thresholds = cluster_thresholds(series, assigned, "site", 0.9)
     sites = read_table(spark, tables_dir, "sites").select("site", "country_code", "region")
     return (

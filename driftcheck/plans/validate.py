@@ -134,7 +134,8 @@ def validate_periods(
 
     When ``output_dir`` is given, the three tables are written under it as
     ``breaches``, ``summary`` and ``alert`` (replacing an earlier run in the
-    same folder) and the returned DataFrames read the stored rows.
+    same folder), the returned DataFrames read the stored rows and nothing
+    stays cached.  Otherwise the results are cached until ``unpersist()``.
     """
     spark: SparkSession = current.sparkSession
     cached: list = []
@@ -197,6 +198,11 @@ def validate_periods(
     if output_dir is not None:
         summary = _materialize(summary, _sub(output_dir, "summary"), cached)
         alert = _materialize(alert, _sub(output_dir, "alert"), cached)
+    if output_dir is not None:
+        # Every output now reads stored rows; the cached sums are no longer needed.
+        for df in cached:
+            df.unpersist()
+        cached = []
     counts = {
         "module_rules": module_rules,
         "metric_rules": metric_rules,

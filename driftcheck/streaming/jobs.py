@@ -23,6 +23,7 @@ from driftcheck.operators.compare import match_sides
 from driftcheck.operators.curation import latest_versions
 from driftcheck.plans.check import breaches_from_totals
 from driftcheck.sources.schemas import TABLES
+from driftcheck.sources.tables import shared_dir
 from driftcheck.spec import CheckSpec
 
 
@@ -131,6 +132,7 @@ def merge_latest(updates: DataFrame, table_path: str, buckets: int) -> None:
         "bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets))
     )
     # Cut the lineage to the files about to be replaced before writing over them.
+    shared_dir(spark)
     newest = newest.checkpoint(eager=True)
     (
         newest.repartition(F.col("bucket"))
