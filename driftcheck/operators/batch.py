@@ -283,7 +283,11 @@ def run_request_batch(
     counts = groups.groupBy("request_id").agg(
         F.sum("_cur_rows").alias("_c_rows"), F.sum("_prev_rows").alias("_p_rows")
     )
-    checked = breach_flags(with_thresholds(metric_changes(groups, requests, max_metrics), rules))
+    # One row per (request, group, metric) with its threshold and breach flag;
+    # stored once because the summary and the breach rows both read it.
+    checked = breach_flags(with_thresholds(metric_changes(groups, requests, max_metrics), rules)).checkpoint(
+        eager=True
+    )
     breaching_groups = (
         checked.where("_breach").groupBy("request_id").agg(F.count_distinct("dimension_values").alias("_breaches"))
     )

@@ -26,10 +26,13 @@ def _write_by_request(df: DataFrame, path: str) -> None:
     """Write rows under their request id, replacing only the requests present in ``df``.
 
     Rewriting a request replaces its earlier rows, so a redone request is
-    never stored twice.
+    never stored twice.  Rows are gathered by request first, so each request
+    is one file rather than a file from every task; a request's rows are
+    its output (one summary row, its breaching groups), not its input.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(F.col("request_id"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("request_id")
         .parquet(path)
