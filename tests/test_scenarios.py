@@ -192,3 +192,12 @@ def test_plan_has_no_python_udf(spark, frames):
     df = threshold_breaches(frames["bad"], frames["previous"], frames["rules"], BASE)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_render_can_cap_lines_and_count_the_rest(spark):
+    df = spark.range(10).selectExpr("CAST(id AS STRING) AS k", "CAST(id AS DECIMAL(22,2)) AS v")
+    row = render_table_text(df, ["k"], max_lines=3).first()
+    assert row["text"].split("\n") == ["k|v", "0|0.00", "1|1.00", "2|2.00", "... 7 more rows"]
+    assert row["lines"] == 10
+    whole = render_table_text(df, ["k"], max_lines=20).first()
+    assert whole["text"] == render_table_text(df, ["k"]).first()["text"]
