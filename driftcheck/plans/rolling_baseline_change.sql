@@ -3,7 +3,7 @@ WITH m AS (
   SELECT dataset, country, (CAST(substr(period,1,4) AS INTEGER) * 12 + CAST(substr(period,6,2) AS INTEGER) - 1) AS idx, coalesce(sum(amount), 0) AS amount
   FROM allocation_facts WHERE regexp_matches(period, '^[0-9]{4}-(0[1-9]|1[0-2])-01$') GROUP BY dataset, country, idx
 ), keys AS (SELECT DISTINCT dataset, country FROM m),
-grid AS (SELECT k.dataset, k.country, g.idx FROM keys k, range(2024 * 12 + 3, 2025 * 12 + 12) AS g(idx)),
+grid AS (SELECT dataset, country, unnest(range(2024 * 12 + 3, 2025 * 12 + 12)) AS idx FROM keys),
 v AS (
   SELECT g.dataset, g.country, g.idx,
          coalesce((SELECT sum(amount) FROM m WHERE m.dataset = g.dataset AND m.country IS NOT DISTINCT FROM g.country AND m.idx = g.idx), 0) AS amount,

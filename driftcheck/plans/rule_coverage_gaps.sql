@@ -5,8 +5,8 @@ WITH owners(dataset, pipeline, module) AS (
 ), present AS (
   SELECT dataset, country, count(*) AS fact_rows FROM allocation_facts WHERE country IS NOT NULL GROUP BY dataset, country
 ), wanted AS (
-  SELECT p.dataset, o.pipeline, o.module, p.country, t.metric_type, p.fact_rows
-  FROM present p JOIN owners o USING (dataset), (VALUES ('Cost'), ('Unit'), ('Hour')) AS t(metric_type)
+  SELECT p.dataset, o.pipeline, o.module, p.country, unnest(['Cost', 'Unit', 'Hour']) AS metric_type, p.fact_rows
+  FROM present p JOIN owners o USING (dataset)
 )
 SELECT w.dataset, w.country, w.metric_type, w.fact_rows FROM wanted w
 WHERE NOT EXISTS (
