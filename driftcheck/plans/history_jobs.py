@@ -171,8 +171,8 @@ def top_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contribution_to_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's share of its country's month-over-month amount change."""
-    facts = select_snapshot(_facts(spark, tables_dir), "alloc_final", CURRENT_PERIOD).unionByName(
-        select_snapshot(_facts(spark, tables_dir), "alloc_final", PREVIOUS_PERIOD)
+    facts = _facts(spark, tables_dir).where(
+        (F.col("dataset") == "alloc_final") & F.col("period").isin(CURRENT_PERIOD, PREVIOUS_PERIOD)
     )
     zero = F.lit(0).cast("decimal(28,2)")
     sites = facts.groupBy("country", "site").agg(
@@ -181,8 +181,11 @@ def contribution_to_change_job(spark: SparkSession, tables_dir: str) -> DataFram
             - F.coalesce(F.sum(F.when(F.col("period") == PREVIOUS_PERIOD, F.col("amount"))), zero)
         ).alias("site_delta")
     )
-    country_delta = F.sum("site_delta").over(Window.partitionBy("country"))
-    out = sites.withColumn("country_delta", country_delta.cast("decimal(29,2)"))
+    # Country totals come from a grouped sum (combined on the map side) and
+    # are joined back; adaptive execution broadcasts them once their measured
+    # size is small, so a country with very many sites never lands in one task.
+    totals = sites.groupBy("country").agg(F.sum("site_delta").cast("decimal(29,2)").alias("country_delta"))
+    out = sites.join(totals, sites["country"].eqNullSafe(totals["country"]), "left").drop(totals["country"])
     return out.select(
         "country",
         "site",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcheck.operators.joins import broadcast_if_bounded
 
 ROWS_PER_FILE = 2_000_000
 
@@ -36,7 +35,9 @@ def write_partitioned(
         *partition_columns,
         F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file))).cast("int").alias("_fanout"),
     )
-    salted = df.join(broadcast_if_bounded(fanout), partition_columns, "left").withColumn(
+    # One row per partition value: adaptive execution broadcasts it once
+    # its measured size is small.
+    salted = df.join(fanout, partition_columns, "left").withColumn(
         "_salt", F.pmod(spread, F.coalesce(F.col("_fanout"), F.lit(1)))
     )
     (
