@@ -251,3 +251,28 @@ def input_coverage(
         .unionByName(unpivot(prev, ["previous_rows"]))
     )
     return rows.withColumn("passed", F.col("row_count") > 0)
+
+
+def validate_period_files(
+    spark: SparkSession,
+    current_path: str,
+    previous_path: str,
+    rules_path: str,
+    snapshot_schema,
+    spec: CheckSpec,
+    *,
+    output_dir: str | None = None,
+) -> ValidationRun:
+    """The guarded run on delivered files: two snapshot folders and the rule files.
+
+    Snapshots are headerless tab-separated text read under
+    ``snapshot_schema``; rule files are read strictly, so a malformed rule
+    line stops the run instead of turning into a NULL threshold.
+    """
+    from driftcheck.sources.rule_files import read_threshold_rules_tsv
+    from driftcheck.sources.snapshot_text import read_snapshot_text
+
+    rules = read_threshold_rules_tsv(spark, rules_path, strict=True)
+    current = read_snapshot_text(spark, current_path, snapshot_schema)
+    previous = read_snapshot_text(spark, previous_path, snapshot_schema)
+    return validate_periods(current, previous, rules, spec, output_dir=output_dir)

@@ -73,3 +73,40 @@ def test_rule_files_parse_and_quarantine(spark, tmp_path):
         read_threshold_rules_tsv(spark, str(tmp_path / "rules"), strict=True)
     relaxed = read_threshold_rules_tsv(spark, str(tmp_path / "rules"), strict=False)
     assert relaxed.columns == ["pipeline", "module", "country_code", "metric_type", "threshold"]
+
+
+def test_guarded_run_from_delivered_files(spark, tmp_path):
+    from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+
+    from driftcheck.plans.validate import validate_period_files
+    from driftcheck.spec import CheckSpec
+
+    # Made-up delivered files: two snapshots and one rule file.
+    for name, lines in {
+        "current": "US\ts1\t125.00\nPL\ts2\t150.00\n",
+        "previous": "US\ts1\t60.00\nUS\ts1\t40.00\nPL\ts2\t200.00\n",
+    }.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part-0.tsv").write_text(lines)
+    (tmp_path / "rules").mkdir()
+    (tmp_path / "rules" / "thresholds_2025-01-01.tsv").write_text("sales\tshipments\tUS\tCost\t10\n")
+    schema = StructType(
+        [StructField("country", StringType()), StructField("site", StringType()), StructField("amount", DecimalType(18, 2))]
+    )
+    spec = CheckSpec(
+        pipeline="sales", module="shipments", dimensions=("country", "site"), metrics={"amount": "Cost"},
+        scope_column="country",
+    )
+    run = validate_period_files(
+        spark, str(tmp_path / "current"), str(tmp_path / "previous"), str(tmp_path / "rules"), schema, spec,
+        output_dir=str(tmp_path / "out"),
+    )
+    assert run.status == "BREACHED"
+    assert sorted((r["country"], str(r["amount_pct_change"])) for r in run.breaches.collect()) == [
+        ("PL", "-25.00"), ("US", "25.00")
+    ]
+    (tmp_path / "rules" / "thresholds_2025-02-01.tsv").write_text("sales\tshipments\tDE\tCost\tten\n")
+    with pytest.raises(MalformedRuleLine):
+        validate_period_files(
+            spark, str(tmp_path / "current"), str(tmp_path / "previous"), str(tmp_path / "rules"), schema, spec
+        )
