@@ -22,12 +22,11 @@ PASS_NOTE = "No breaching groups were found"
 
 
 def _cell(df: DataFrame, name: str) -> Column:
+    """A cell as text: two places for numbers with a fraction, empty for NULL."""
     dtype = df.schema[name].dataType
     col = F.col(name)
     if isinstance(dtype, DecimalType):
-        text = F.format_number(col, 2) if dtype.scale != 2 else col.cast("string")
-        if dtype.scale != 2:
-            text = F.regexp_replace(text, ",", "")
+        text = (col if dtype.scale == 2 else F.round(col, 2).cast("decimal(38,2)")).cast("string")
     elif isinstance(dtype, (DoubleType, FloatType)):
         text = F.format_string("%.2f", col)
     else:

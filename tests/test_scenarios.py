@@ -201,3 +201,8 @@ def test_render_can_cap_lines_and_count_the_rest(spark):
     assert row["lines"] == 10
     whole = render_table_text(df, ["k"], max_lines=20).first()
     assert whole["text"] == render_table_text(df, ["k"]).first()["text"]
+
+
+def test_render_formats_other_numbers_with_two_places(spark):
+    df = spark.createDataFrame([(Decimal("1.005"), 2.5, 7)], "a decimal(10,3), b double, c int")
+    assert render_table_text(df, ["c"]).first()["text"].split("\n")[1] == "1.01|2.50|7"
