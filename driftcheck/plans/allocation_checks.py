@@ -32,7 +32,12 @@ from driftcheck.operators.rules import (
     select_module_rules,
 )
 from driftcheck.operators.snapshot import filter_period, select_snapshot
-from driftcheck.plans.check import breaches_from_totals, threshold_breaches, wide_rules
+from driftcheck.plans.check import (
+    breaches_from_totals,
+    threshold_breaches,
+    threshold_breaches_in_table,
+    wide_rules,
+)
 from driftcheck.plans.validate import input_coverage, validate_periods
 from driftcheck.sources.tables import new_run_dir, read_table
 from driftcheck.spec import STANDARD_TYPES, CheckSpec
@@ -69,23 +74,21 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_breaches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship check: breaching (country, site) groups, sorted."""
-    current, previous = _snapshots(spark, tables_dir)
-    return threshold_breaches(current, previous, _rules(spark, tables_dir), ALLOCATION_CHECK)
+    """The flagship check: breaching (country, site) groups, sorted; both months in one scan."""
+    facts = read_table(spark, tables_dir, "allocation_facts")
+    return threshold_breaches_in_table(facts, ALLOCATION_CHECK, _rules(spark, tables_dir))
 
 
 def breaches_with_vanished_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship check, also reporting groups that vanished since last month."""
-    current, previous = _snapshots(spark, tables_dir)
-    spec = _variant(include_vanished=True)
-    return threshold_breaches(current, previous, _rules(spark, tables_dir), spec)
+    facts = read_table(spark, tables_dir, "allocation_facts")
+    return threshold_breaches_in_table(facts, _variant(include_vanished=True), _rules(spark, tables_dir))
 
 
 def breaches_null_safe_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship check where a NULL country or site matches NULL last month."""
-    current, previous = _snapshots(spark, tables_dir)
-    spec = _variant(null_safe_keys=True)
-    return threshold_breaches(current, previous, _rules(spark, tables_dir), spec)
+    facts = read_table(spark, tables_dir, "allocation_facts")
+    return threshold_breaches_in_table(facts, _variant(null_safe_keys=True), _rules(spark, tables_dir))
 
 
 def _variant(**changes) -> CheckSpec:

@@ -97,3 +97,34 @@ def breach_schema_like(current: DataFrame, spec: CheckSpec) -> DataFrame:
     return percents.select(
         "*", *[F.lit(None).cast("decimal(22,2)").alias(c) for c in spec.threshold_columns]
     ).limit(0)
+
+
+def threshold_breaches_in_table(
+    facts: DataFrame,
+    spec: CheckSpec,
+    rules: DataFrame,
+    *,
+    label_column: str = "period",
+    dataset_column: str = "dataset",
+) -> DataFrame:
+    """``threshold_breaches`` for two snapshots stored in one table, in a single scan.
+
+    Rows of ``spec.dataset`` labelled ``spec.current_label`` or
+    ``spec.previous_label`` are read once, with both tests pushed to the
+    scan, and told apart by their label inside the one aggregation.
+    """
+    from driftcheck.operators.compare import match_sides, side_sums_by_label
+
+    if spec.scope_column not in spec.dimensions:
+        raise ValueError(f"scope column {spec.scope_column!r} is not a dimension")
+    rows = facts.where(
+        (F.col(dataset_column) == F.lit(spec.dataset))
+        & F.col(label_column).isin(spec.current_label, spec.previous_label)
+    )
+    rows = filter_period(rows, spec.where)
+    dims = list(spec.dimensions)
+    summed = side_sums_by_label(rows, label_column, spec.current_label, spec.previous_label, dims, spec.metric_names)
+    totals = match_sides(
+        summed, dims, spec.metric_names, null_safe_keys=spec.null_safe_keys, include_vanished=spec.include_vanished
+    )
+    return breaches_from_totals(totals, rules, spec)

@@ -75,6 +75,7 @@ def test_partitioning_does_not_change_the_result(spark, current, previous, parts
 def test_flagship_plan_prunes_and_pushes_filters(spark, sf001):
     plan = threshold_breaches_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(dataset,alloc_final)" in plan
-    assert "EqualTo(period,2025-12-01)" in plan and "EqualTo(period,2025-11-01)" in plan
+    assert "2025-12-01" in plan and "2025-11-01" in plan
+    assert plan.count("FileScan parquet [dataset") == 1
     assert "memo" not in plan and "loaded_at" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
