@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -31,15 +32,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep durable state write under it.  When the
-    session has none (a local test session), a fresh folder is created
-    and set as the session's checkpoint folder.
+    Jobs that cut lineage or keep durable state write under it.  A local
+    session without the setting gets a fresh temporary folder.  On a cluster
+    the setting is required, because executors would not see each other's
+    local folders.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = spark.conf.get(_LOCAL_KEY, None)
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="driftcheck-")
         spark.conf.set(_LOCAL_KEY, current)
     if sc.getCheckpointDir() is None:
