@@ -1,0 +1,18 @@
+"""Intermediate tables stored in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from driftcheck.sources.tables import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs only the tasks
+    it ran and no step computes its input twice.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
