@@ -96,6 +96,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     repeated_lines = let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
     return documents.select(
         "doc_id",
+        F.xxhash64("text").alias("text_key"),
         word_count(text).alias("n_words"),
         (F.length(text) - spaces).cast("long").alias("word_chars"),
         count(SYMBOLS).alias("n_symbols"),
@@ -164,7 +165,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or over half the words in
-    repeated windows), kept, and good_probability.  One row per input row; NULL
+    repeated windows), kept, good_probability and text_key (hash of the text).  One row per input row; NULL
     and empty texts fail the base limits.
 
     The driver sees only the distinct vote patterns and their counts: at most
@@ -195,4 +196,17 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         base_failed.alias("base_failed"),
         (~base_failed & (good_probability >= 0.5)).alias("kept"),
         good_probability.alias("good_probability"),
+        "text_key",
     )
+
+
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are kept, with all their columns."""
+    kept = (
+        judge_documents(documents)
+        .where("kept")
+        .select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
+        .distinct()
+    )
+    same = documents["doc_id"].eqNullSafe(F.col("_kept_id")) & (F.xxhash64(documents["text"]) == F.col("_kept_key"))
+    return documents.join(kept.hint("shuffle_hash"), same, "left_semi")
