@@ -24,7 +24,7 @@ BLOCK_IDS = 2048
 HEADER_WORDS = 4
 MAX_ID = (1 << 24) - 1
 
-_SLOT_BITS1, _SLOT_BITS2 = 9, 10
+_SLOT_BITS1, _SLOT_BITS2 = 8, 9
 _SHARE_BITS = np.uint64(12)
 _ALL = 1 << 12
 # A confidence moves towards _DOUBT after a wrong prediction and _SURE above it

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftcheck.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
-from driftcheck.llm.word_arrays import BYTE_VALUES, runs_of_words
+from driftcheck.llm.word_arrays import BYTE_VALUES, LOWER_VALUES, runs_of_words
 
 # Blocks of one record, and blocks that a task codes side by side.
 RECORD_BLOCKS = 16
 BLOCKS_AT_ONCE = 4096
 # Distinct words whose ids a Python worker remembers between texts and tasks.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 4_000_000
 
 RECORDS = "part int, record int, start long, doc_ids array<long>, counts array<int>, payload binary"
 
@@ -32,45 +33,51 @@ RECORDS = "part int, record int, start long, doc_ids array<long>, counts array<i
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
-    Only for tokenizers that treat white space as a break and drop it, so that a
-    text's ids are those of its words in a row.
+    Only for tokenizers that break texts at white space, which they drop, and
+    between a letter and punctuation.  A text's ids are then those of its parts
+    in a row.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.values = LOWER_VALUES if '"Lowercase"' in definition else BYTE_VALUES
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes of the known parts, and where the ids of each are.
+        self.known, self.entry = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _add(self, words: list[bytes], hashes: list[int]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+    def _add(self, parts: list[bytes], hashes: np.ndarray) -> None:
+        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
         new = [coded.ids for coded in encoded]
-        flat = np.fromiter((i for ids in new for i in ids), dtype=np.uint32)
+        flat = np.array(list(chain.from_iterable(new)), dtype=np.uint32)
         used = int(self.ends[-1])
         while used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         self.ids[used : used + len(flat)] = flat
-        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(new)), strict=True))
+        place = np.searchsorted(self.known, hashes)
+        self.entry = np.insert(self.entry, place, np.arange(len(new)) + len(self.known))
+        self.known = np.insert(self.known, place, hashes)
         self.ends = np.concatenate([self.ends, used + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text of a column; a NULL text has none."""
-        for words in runs_of_words(column, BYTE_VALUES, 1 << 21):
+        for words in runs_of_words(column, self.values, 1 << 21, parts=True):
             distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED_WORDS:
                 self.forget()
-            keys = distinct.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self.known]
-            if new:
-                at = first[new]
-                spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
-                self._add([words.data[a:b].tobytes() for a, b in spans], [keys[i] for i in new])
-            entry = np.fromiter(map(self.known.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
+            at = np.searchsorted(self.known, distinct)
+            new = at == len(self.known)
+            new[~new] = self.known[at[~new]] != distinct[~new]
+            if new.any():
+                spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+                self._add([words.data[a:b].tobytes() for a, b in spans], distinct[new])
+                at = np.searchsorted(self.known, distinct)
+            entry = self.entry[at][which]
             start, count = self.ends[entry], self.ends[entry + 1] - self.ends[entry]
             stops = np.concatenate([[0], np.cumsum(count)])
             ids = self.ids[np.repeat(start - stops[:-1], count) + np.arange(stops[-1])]
@@ -184,8 +191,7 @@ def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
     """Tokenize every whole text, append ``end_id`` and write the ids in order of doc_id.
 
-    ``tokenizer_file`` is a tokenizers JSON file that splits at white space and
-    drops it.  A NULL text counts as empty.  Rows without doc_id come first; rows
+    ``tokenizer_file`` is a tokenizers JSON file that fits ``WordTokenizer``.  A NULL text counts as empty.  Rows without doc_id come first; rows
     with equal doc_id follow in order of their text's hash.  The write is
     committed as a whole, so a lost executor leaves no partial file behind.
     """

@@ -21,6 +21,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+LETTER, PUNCTUATION = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 
 
 def _byte_values() -> np.ndarray:
@@ -108,8 +111,13 @@ def running_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, down
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, first_row: int = 0) -> Words:
-    """Find and hash the words of texts that lie end to end in ``data``."""
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, values: np.ndarray, first_row: int = 0, parts: bool = False
+) -> Words:
+    """Find and hash the words of texts that lie end to end in ``data``.
+
+    With ``parts``, a word also ends where an ASCII letter meets ASCII punctuation.
+    """
     offsets = offsets - offsets[0]
     size = len(data)
     if size == 0:
@@ -118,11 +126,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, first
     inside = ~WHITE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    if parts:
+        meets = LETTER[data[:-1]] & PUNCTUATION[data[1:]]
+        opens[1:] |= meets
     heads = offsets[:-1][offsets[:-1] < size]
     opens[heads] = inside[heads]
     starts = np.flatnonzero(opens)
     closes = inside.copy()
     closes[:-1] &= ~inside[1:]
+    if parts:
+        closes[:-1] |= meets
     tails = offsets[1:][offsets[1:] > 0] - 1
     closes[tails] = inside[tails]
     ends = np.flatnonzero(closes) + 1
@@ -144,8 +157,10 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def runs_of_words(column: pa.Array, values: np.ndarray = BYTE_VALUES, run_bytes: int = RUN_BYTES) -> Iterator[Words]:
-    """Words of all texts of a column, in runs of bounded size."""
+def runs_of_words(
+    column: pa.Array, values: np.ndarray = BYTE_VALUES, run_bytes: int = RUN_BYTES, parts: bool = False
+) -> Iterator[Words]:
+    """Words of all texts of a column, or their ``parts``, in runs of bounded size."""
     if len(column) == 0:
         return
     data, offsets = text_buffers(column)
@@ -153,5 +168,19 @@ def runs_of_words(column: pa.Array, values: np.ndarray = BYTE_VALUES, run_bytes:
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + run_bytes, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
-        yield split_words(data[offsets[row] : offsets[stop]], offsets[row : stop + 1], values, row)
+        yield split_words(data[offsets[row] : offsets[stop]], offsets[row : stop + 1], values, row, parts)
         row = stop
+
+
+def joined(runs: list[Words]) -> Words:
+    """Consecutive runs as one."""
+    bytes_before = np.cumsum([0, *(len(words.data) for words in runs)])
+    words_before = np.cumsum([0, *(len(words.hashes) for words in runs)])
+    return Words(
+        runs[0].first_row,
+        np.concatenate([words.data for words in runs]),
+        np.concatenate([words.starts + before for words, before in zip(runs, bytes_before, strict=False)]),
+        np.concatenate([words.ends + before for words, before in zip(runs, bytes_before, strict=False)]),
+        np.concatenate([[0], *(words.bounds[1:] + before for words, before in zip(runs, words_before, strict=False))]),
+        np.concatenate([words.hashes for words in runs]),
+    )
