@@ -130,7 +130,7 @@ def estimate_accuracies(
     probability of that vote for a good and for a bad document.  Rules start
     as casting a bad vote ten times as often on bad documents as on good ones.
     """
-    width = len(patterns[0][0]) if patterns else 0
+    width = len(patterns[0][0]) if patterns else len(RULES)
     share = 0.8
     rates = [{1: (0.5, 0.2), -1: (0.05, 0.5), 0: (0.45, 0.3)} for _ in range(width)]
     total = sum(count for _, count in patterns)
@@ -165,8 +165,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or over half the words in
-    repeated windows), kept, good_probability and text_key (hash of the text).  One row per input row; NULL
-    and empty texts fail the base limits.
+    repeated windows), kept, good_probability and text_key (hash of the text).
+    One row per input row; NULL and empty texts fail the base limits.
 
     The driver sees only the distinct vote patterns and their counts: at most
     3 to the power of the number of rules, whatever the size of the input.

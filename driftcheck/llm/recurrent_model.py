@@ -14,6 +14,7 @@ import numpy as np
 
 WIDTH, STATE, PIECES = 16, 8, 4096
 WINDOW, STRIDE = 32, 16
+BATCH = 512
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -154,7 +155,7 @@ class Network:
         np.add.at(found["pieces"], vocabulary.pieces, np.repeat(d_vectors / sizes[:, None], sizes.astype(np.int64), axis=0))
         return found
 
-    def train(self, vocabulary: Vocabulary, ids: np.ndarray, filled: np.ndarray, labels: np.ndarray, rounds: int, seed: int = 6, batch: int = 512, rate: float = 0.01):
+    def train(self, vocabulary: Vocabulary, ids: np.ndarray, filled: np.ndarray, labels: np.ndarray, rounds: int, seed: int = 6, batch: int = BATCH, rate: float = 0.01):
         """Fit by Adam on mini-batches; both labels weigh the same."""
         rng = np.random.default_rng(seed)
         share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)

@@ -35,7 +35,7 @@ class WordTokenizer:
 
     Only for tokenizers that break texts at white space, which they drop, and
     between a letter and punctuation.  A text's ids are then those of its parts
-    in a row.
+    in a row.  Texts that spell out a special token are encoded as a whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,6 +43,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.values = LOWER_VALUES if '"Lowercase"' in definition else BYTE_VALUES
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -82,8 +83,14 @@ class WordTokenizer:
             stops = np.concatenate([[0], np.cumsum(count)])
             ids = self.ids[np.repeat(start - stops[:-1], count) + np.arange(stops[-1])]
             bounds = stops[words.bounds].tolist()
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                yield ids[a:b]
+            data = words.data.tobytes()
+            spelled = any(token.encode() in data for token in self.special)
+            for row in range(words.rows):
+                text = column[words.first_row + row].as_py() if spelled else None
+                if text and any(token in text for token in self.special):
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+                else:
+                    yield ids[bounds[row] : bounds[row + 1]]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcheck.llm.decontamination import PLAIN_VALUES
-from driftcheck.llm.recurrent_model import WINDOW, Network, Vocabulary, sigmoid, windows
-from driftcheck.llm.word_arrays import Words, runs_of_words
+from driftcheck.llm.recurrent_model import BATCH, WINDOW, Network, Vocabulary, sigmoid, windows
+from driftcheck.llm.word_arrays import Words, joined, runs_of_words
 
 # Labelled documents from which the model is learned, and windows of each.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = 12_000, 4
-TRAINING_ROUNDS = 5
+TRAINING_DOCUMENTS, TRAINING_WINDOWS = 8000, 5
+# Mini-batches to learn from, but at most this many rounds over the same windows.
+TRAINING_BATCHES, TRAINING_ROUNDS = 320, 16
 # A word gets its own vector when this many training documents have it, or when
 # its share of toxic documents is this many standard errors from the average.
 COMMON, TELLING = 50, 3.5
@@ -72,7 +73,8 @@ def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> Toxic
     labels = np.asarray(labels, dtype=np.float32)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(Network(0), np.empty(0, dtype=np.uint64), np.array([-30.0, 0, 0, 0, 0]))
-    (words,) = runs_of_words(pa.array(texts, pa.string()), PLAIN_VALUES, 1 << 40)
+    runs = list(runs_of_words(pa.array(texts, pa.string()), PLAIN_VALUES))
+    words = joined(runs)
     rng = np.random.default_rng(seed)
     teaches = rng.random(len(texts)) < 0.8
     row_of_word = words.row_of_word()
@@ -98,10 +100,10 @@ def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> Toxic
     filled = at < words.bounds[row[chosen] + 1]
     network = Network(len(known))
     network.weights["words"][1:, 0] = np.clip(lean, -8, 8) / 2
-    network.train(
-        vocabulary, which[np.where(filled, at, 0)], filled.astype(np.float32), labels[row[chosen]], TRAINING_ROUNDS
-    )
-    features = document_features(len(texts), *window_scores(network, known, words))
+    rounds = min(TRAINING_ROUNDS, -(-TRAINING_BATCHES * BATCH // max(1, len(chosen))))
+    network.train(vocabulary, which[np.where(filled, at, 0)], filled.astype(np.float32), labels[row[chosen]], rounds)
+    # Run by run: the vectors of all distinct words at once would take much memory.
+    features = np.concatenate([document_features(run.rows, *window_scores(network, known, run)) for run in runs])
     own = ~teaches if len(set(labels[~teaches].tolist())) == 2 else np.ones(len(texts), dtype=bool)
     return ToxicityModel(network, known, _logistic(features[own], labels[own]))
 
@@ -124,7 +126,7 @@ def held_out(doc_id: Column) -> Column:
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Score every whole text from 0 to 1; higher is more likely toxic.
 
-    Learns from at most 12,000 labelled documents whose doc_id is not held out,
+    Learns from at most 8000 labelled documents whose doc_id is not held out,
     chosen by a hash.  Returns doc_id, held_out, score and predicted (1 from
     ``threshold`` on).  Only the text enters a score.  A NULL text counts as
     empty.  A doc_id with several labels counts as toxic if any of them is.
