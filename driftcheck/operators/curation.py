@@ -23,9 +23,9 @@ def version_key() -> Column:
 def latest_versions(facts: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per ``key``: the latest version, all columns unchanged.
 
-    A hash aggregation with ``max_by`` keeps the per-key state to one row
-    and combines partially before the shuffle, so repeats and restated
-    versions collapse on the map side.
+    One aggregation with ``max_by`` keeps one row per key and combines
+    partially before the shuffle, so repeats and restated versions collapse
+    on the map side.
     """
     columns = facts.columns
     picked = facts.groupBy(key).agg(
@@ -68,8 +68,6 @@ def merge_restatements(
     manifest: DataFrame,
     table_path: str,
     ledger_path: str,
-    *,
-    buckets: int = 64,
 ) -> DataFrame:
     """Upsert deliveries into the stored curated table by ``row_id``; return the stored table.
 
@@ -84,7 +82,7 @@ def merge_restatements(
     the ledger after their rows are stored.
     """
     from driftcheck.operators.joins import broadcast_if_bounded
-    from driftcheck.streaming.jobs import merge_latest
+    from driftcheck.operators.version_table import merge_latest, read_latest
 
     spark = facts.sparkSession
     ledger = _stored(spark, ledger_path, "delivery_id bigint, status string")
@@ -98,10 +96,10 @@ def merge_restatements(
             # large share of all rows from landing in one shuffle partition.
             ids = broadcast_if_bounded(pending.select("delivery_id"))
             rows = facts.join(ids, "delivery_id", "left_semi").select(*facts.columns)
-            merge_latest(rows, table_path, buckets)
+            merge_latest(rows, table_path)
             pending.write.mode("append").parquet(ledger_path)
         pending.unpersist()
-    return spark.read.parquet(table_path).select(*facts.columns)
+    return read_latest(spark, table_path, facts.schema)
 
 
 def latest_versions_in(

@@ -1,0 +1,83 @@
+"""A stored table that keeps the newest version of every row, built by appending.
+
+The table is a folder of segments and a log.  A merge writes its rows as a new
+segment and then appends one log entry that lists the segments in use.  The entry
+is a single file, so it appears as a whole or not at all: a merge that stops
+midway leaves the table as it was, and running it again is harmless.
+
+When ``FANOUT`` segments of one tier have gathered, they are merged into one of
+the next tier.  A small merge therefore never rewrites the whole table, and each
+row is rewritten only a few times.  Segments that the latest log entry does not
+list are no longer read and can be removed by the owner of the folder.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+from driftcheck.operators.curation import latest_versions
+
+FANOUT = 8
+LOG_SCHEMA = "version bigint, segments array<struct<name: string, tier: int>>"
+
+
+def _log_path(table_path: str) -> str:
+    return os.path.join(table_path, "log")
+
+
+def _segment_path(table_path: str, name: str) -> str:
+    return os.path.join(table_path, "segments", name)
+
+
+def segments_in_use(spark: SparkSession, table_path: str) -> tuple[int, list[tuple[str, int]]]:
+    """Version of the table and its segments as (name, tier); version 0 before the first merge."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path))
+    except AnalysisException:
+        return 0, []
+    latest = log.orderBy(log["version"].desc()).first()
+    if latest is None:
+        return 0, []
+    return latest["version"], [(segment["name"], segment["tier"]) for segment in latest["segments"]]
+
+
+def _read_segments(spark: SparkSession, table_path: str, names: list[str], schema: StructType) -> DataFrame:
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_segment_path(table_path, name) for name in names])
+
+
+def merge_latest(updates: DataFrame, table_path: str) -> None:
+    """Merge rows into the table; per ``row_id`` the newest version wins.
+
+    That rule does not depend on order, so repeated or reordered deliveries
+    never let an older version win.
+    """
+    spark = updates.sparkSession
+    version, segments = segments_in_use(spark, table_path)
+    name = uuid.uuid4().hex
+    latest_versions(updates).write.parquet(_segment_path(table_path, name))
+    if _read_segments(spark, table_path, [name], updates.schema).isEmpty():
+        return
+    segments, tier = [*segments, (name, 0)], 0
+    while len(full := [name for name, own in segments if own == tier]) >= FANOUT:
+        merged = uuid.uuid4().hex
+        rows = latest_versions(_read_segments(spark, table_path, full, updates.schema))
+        rows.write.parquet(_segment_path(table_path, merged))
+        segments = [segment for segment in segments if segment[1] != tier] + [(merged, tier + 1)]
+        tier += 1
+    entry = spark.createDataFrame([(version + 1, segments)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(_log_path(table_path))
+
+
+def read_latest(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The newest version of every row in the table; empty before the first merge."""
+    _, segments = segments_in_use(spark, table_path)
+    rows = _read_segments(spark, table_path, [name for name, _ in segments], schema)
+    # A single segment already holds one version per row.
+    return rows if len(segments) < 2 else latest_versions(rows)

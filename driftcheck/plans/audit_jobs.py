@@ -7,13 +7,16 @@ exact meaning of its columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcheck.operators import audits, rule_audits
-from driftcheck.operators.curation import latest_versions, write_curated
+from driftcheck.operators.curation import latest_versions, merge_restatements, write_curated
 from driftcheck.sources import rule_files
-from driftcheck.sources.tables import new_run_dir, read_table
+from driftcheck.sources.staging import state_dir
+from driftcheck.sources.tables import read_table
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,12 +88,16 @@ def delivery_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.delivery_latency(read_table(spark, tables_dir, "snapshot_manifest"))
 
 
-def curate_allocation_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated snapshot table, written partitioned by dataset and period."""
+def curate_allocation_snapshot_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The curated snapshot table, written partitioned by dataset and period.
+
+    It lies in ``state``, by default the job's lasting folder for these tables.
+    A rerun replaces the table.
+    """
     facts = _facts(spark, tables_dir)
     # Raw row counts per snapshot bound the curated ones and cost one narrow pass.
     sizes = facts.groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
-    return write_curated(latest_versions(facts), new_run_dir(spark, "curated_allocation"), sizes)
+    return write_curated(latest_versions(facts), state or state_dir(spark, "curated_allocation", tables_dir), sizes)
 
 
 def rule_hygiene_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,16 +135,16 @@ def rule_version_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_files.rule_version_diff(read_table(spark, tables_dir, "rule_file_lines"))
 
 
-def merge_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated table built from complete deliveries with every replacement merged in."""
-    import os
-
-    from driftcheck.operators.curation import merge_restatements
+def merge_restatements_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The curated table built from complete deliveries with every replacement merged in.
 
-    run = new_run_dir(spark, "merge_restatements")
+    The table and the list of merged deliveries lie in ``state``, by default the
+    job's lasting folder for these tables; each delivery is merged at most once.
+    """
+    base = state or state_dir(spark, "merge_restatements", tables_dir)
     return merge_restatements(
         _facts(spark, tables_dir),
         read_table(spark, tables_dir, "snapshot_manifest"),
-        os.path.join(run, "curated"),
-        os.path.join(run, "merged_deliveries"),
+        os.path.join(base, "curated"),
+        os.path.join(base, "merged_deliveries"),
     )

@@ -1,9 +1,10 @@
 """Streaming jobs run to the end of the delivered input.
 
 Each job streams its table with an ``availableNow`` trigger, so it
-processes everything delivered so far and stops; run again later, it
-resumes from its checkpoint and processes only new files.  The returned
-DataFrame reads the stored result.
+processes everything delivered so far and stops.  Its result and checkpoint lie
+in ``state``, by default the job's lasting folder for these tables: run again, it
+resumes there and processes only new files.  The returned DataFrame reads the
+stored result.
 """
 
 from __future__ import annotations
@@ -12,50 +13,52 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftcheck.operators.version_table import read_latest
 from driftcheck.plans.allocation_checks import ALLOCATION_CHECK
 from driftcheck.sources.schemas import ALLOCATION_FACTS
-from driftcheck.sources.tables import new_run_dir, read_table
+from driftcheck.sources.staging import state_dir
+from driftcheck.sources.tables import read_table
 from driftcheck.streaming import jobs
 
 FACT_COLUMNS = [f.name for f in ALLOCATION_FACTS.fields]
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_run_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, tables_dir: str, state: str | None) -> tuple[str, str]:
+    base = state or state_dir(spark, name, tables_dir)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
-def stream_period_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_period_totals_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running totals per dataset, period and country, dropping rows loaded over 60 days late."""
-    output, checkpoint = _dirs(spark, "stream_period_totals")
+    output, checkpoint = _dirs(spark, "stream_period_totals", tables_dir, state)
     jobs.stream_period_totals(jobs.read_table_stream(spark, tables_dir, "allocation_facts"), output, checkpoint)
     return spark.read.parquet(output)
 
 
-def stream_usage_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_usage_totals_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Monthly compute totals per country and fleet, each usage id once."""
-    output, checkpoint = _dirs(spark, "stream_usage_totals")
-    jobs.stream_usage_totals(jobs.read_table_stream(spark, tables_dir, "compute_usage"), output, checkpoint)
-    return spark.read.parquet(output)
+    output, checkpoint = _dirs(spark, "stream_usage_totals", tables_dir, state)
+    jobs.stream_usage_once(jobs.read_table_stream(spark, tables_dir, "compute_usage"), output, checkpoint)
+    return jobs.usage_totals(spark.read.parquet(output))
 
 
-def stream_dedup_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_facts_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Every distinct snapshot row once, as a streamed Parquet folder."""
-    output, checkpoint = _dirs(spark, "stream_dedup_facts")
+    output, checkpoint = _dirs(spark, "stream_dedup_facts", tables_dir, state)
     jobs.stream_dedup_facts(jobs.read_table_stream(spark, tables_dir, "allocation_facts"), output, checkpoint)
-    return spark.read.schema(ALLOCATION_FACTS).parquet(output)
+    return spark.read.schema(ALLOCATION_FACTS).parquet(output).select(*FACT_COLUMNS)
 
 
-def stream_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_snapshot_upsert_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The curated snapshot table kept current by streamed upserts."""
-    output, checkpoint = _dirs(spark, "stream_snapshot_upsert")
+    output, checkpoint = _dirs(spark, "stream_snapshot_upsert", tables_dir, state)
     jobs.stream_snapshot_upsert(jobs.read_table_stream(spark, tables_dir, "allocation_facts"), output, checkpoint)
-    return spark.read.parquet(output).select(*FACT_COLUMNS)
+    return read_latest(spark, output, ALLOCATION_FACTS)
 
 
-def stream_breach_watch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_breach_watch_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The flagship breach table kept current as snapshot rows stream in."""
-    output, checkpoint = _dirs(spark, "stream_breach_watch")
+    output, checkpoint = _dirs(spark, "stream_breach_watch", tables_dir, state)
     rules = read_table(spark, tables_dir, "threshold_rules")
     stream = jobs.read_table_stream(spark, tables_dir, "allocation_facts")
     jobs.stream_breach_watch(stream, rules, ALLOCATION_CHECK, output, checkpoint)

@@ -4,9 +4,9 @@ Every job reads its table as a file stream (new delivery files are new
 input), keeps its progress in a checkpoint folder, and writes its result
 to a stored table whose content after a replayed micro-batch equals the
 content after a single run: results are either a complete, small
-aggregate rewritten as a whole, a file sink with its own commit log, or
-a merge that keeps the newest version of each key.  None of them depends
-on arrival order or micro-batch sizes.
+aggregate rewritten as a whole, rows stored under their micro-batch's
+number, or a merge that keeps the newest version of each key.  None of them
+depends on arrival order or micro-batch sizes.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from driftcheck.functions.change import exact_double_sum
 from driftcheck.functions.periods import MICROS_PER_DAY, is_well_formed, micros, period_end_micros
 from driftcheck.operators.compare import match_sides
-from driftcheck.operators.curation import latest_versions
+from driftcheck.operators.version_table import merge_latest
 from driftcheck.plans.check import breaches_from_totals
 from driftcheck.sources.schemas import TABLES
-from driftcheck.sources.tables import shared_dir
 from driftcheck.spec import CheckSpec
 
 
@@ -32,17 +32,14 @@ def read_table_stream(
 ) -> DataFrame:
     """A stored table as a file stream under its declared schema.
 
-    ``<name>.parquet`` may be a folder of delivery files or a single file;
-    a single file is matched by a pattern so that the folder stays the
-    stream's base path.
+    ``<name>.parquet`` may be a folder of delivery files or a single file.  A
+    stream needs a folder or a pattern, so the name is given as a pattern
+    that matches nothing else.
     """
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("basePath", tables_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("basePath", tables_dir).parquet(path + "*")
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
 
 
 def _overwrite(path: str):
@@ -80,74 +77,54 @@ def stream_period_totals(stream: DataFrame, output: str, checkpoint: str, max_da
     _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite(output)), checkpoint)
 
 
-def stream_usage_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Monthly compute totals per country and fleet, each usage id counted once.
+def stream_once(stream: DataFrame, keys: list[str], output: str, checkpoint: str) -> None:
+    """Store each distinct row of a stream once; rows equal in ``keys`` are copies.
 
-    Repeated deliveries of a usage id are dropped by a keyed de-duplication
-    (its keys live in the checkpointed state), then summed.
+    The stored rows themselves are the memory of what came before, so no key is
+    held by an executor between micro-batches.  Rows lie under the number of
+    their micro-batch, and a replayed micro-batch replaces its own rows only.
     """
-    once = stream.dropDuplicates(["usage_id"])
-    totals = once.groupBy("period", "country", "fleet").agg(
-        F.count(F.lit(1)).alias("usage_rows"),
-        F.sum("cost").alias("cost"),
-        exact_double_sum("vcpu_hours").alias("vcpu_hours"),
-    )
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite(output)), checkpoint)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(keys)
+        seen_schema = StructType([batch.schema[key] for key in keys]).add("batch", "long")
+        try:
+            seen = spark.read.schema(seen_schema).parquet(output)
+        except AnalysisException:
+            seen = None  # nothing is stored before the first micro-batch
+        if seen is not None:
+            fresh = fresh.join(seen.where(F.col("batch") < batch_id).select(*keys), keys, "left_anti")
+        fresh.select(*batch.columns).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
 
-def stream_dedup_facts(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Each distinct snapshot row exactly once, appended to a Parquet folder.
+    _run(stream.writeStream.foreachBatch(append), checkpoint)
 
-    Rows equal in ``row_id`` and ``delivery_id`` are copies, so those two
-    columns key the de-duplication state instead of the whole row.  The
-    file sink's commit log makes a restarted query emit no repeat.
-    """
-    once = stream.dropDuplicates(["row_id", "delivery_id"])
-    _run(once.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
+def stream_dedup_facts(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Each distinct snapshot row exactly once."""
+    stream_once(stream, ["row_id", "delivery_id"], output, checkpoint)
 
-def merge_latest(updates: DataFrame, table_path: str, buckets: int) -> None:
-    """Merge rows into a stored table keeping the newest version of each ``row_id``.
 
-    The table is partitioned by a hash bucket of ``row_id``; only buckets
-    that receive rows are read and rewritten, one file per bucket, so
-    ``buckets`` should be chosen for buckets of about a gigabyte.  Keeping the newest version
-    is idempotent and order-free, so replaying or reordering deliveries
-    cannot let an older version win.
-    """
-    spark = updates.sparkSession
-    bucketed = latest_versions(updates).withColumn("bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
-    touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = bucketed
-    try:
-        stored = spark.read.schema(bucketed.schema).parquet(table_path)
-        stored.schema
-        merged = bucketed.unionByName(stored.where(F.col("bucket").isin(touched)))
-    except AnalysisException:
-        pass  # no stored table yet: the first delivery creates it
-    columns = [c for c in bucketed.columns if c != "bucket"]
-    newest = latest_versions(merged.select(*columns)).withColumn(
-        "bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets))
-    )
-    # Cut the lineage to the files about to be replaced before writing over them.
-    shared_dir(spark)
-    newest = newest.checkpoint(eager=True)
-    (
-        newest.repartition(F.col("bucket"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
+def usage_totals(once: DataFrame) -> DataFrame:
+    """Monthly compute totals per country and fleet of usage rows that are stored once each."""
+    return once.groupBy("period", "country", "fleet").agg(
+        F.count(F.lit(1)).alias("usage_rows"),
+        F.sum("cost").alias("cost"),
+        exact_double_sum("vcpu_hours").alias("vcpu_hours"),
     )
 
 
-def stream_snapshot_upsert(stream: DataFrame, table_path: str, checkpoint: str, buckets: int = 64) -> None:
+def stream_usage_once(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """The columns that usage totals need, each usage id once."""
+    narrow = stream.select("usage_id", "period", "country", "fleet", "cost", "vcpu_hours")
+    stream_once(narrow, ["usage_id"], output, checkpoint)
+
+
+def stream_snapshot_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Keep the curated snapshot table current: upsert every delivery by ``row_id``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table_path, buckets)
+        merge_latest(batch, table_path)
 
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from driftcheck.plans import allocation_checks, stream_jobs
+from driftcheck.operators import version_table
+from driftcheck.operators.version_table import merge_latest, read_latest, segments_in_use
+from driftcheck.plans import allocation_checks, audit_jobs, stream_jobs
 from driftcheck.sources.schemas import ALLOCATION_FACTS
 from driftcheck.sources.tables import read_table
 from driftcheck.streaming import jobs
@@ -58,18 +60,18 @@ def test_upsert_and_totals_resume_after_restart(spark, odd, delivery_files, tmp_
     _stage(root, files[::-1][:4], files[::-1][:4], incoming)
     for _ in range(2):
         stream = jobs.read_table_stream(spark, base, "allocation_facts", max_files_per_trigger=1)
-        jobs.stream_snapshot_upsert(stream, out_upsert, cp_upsert, buckets=8)
+        jobs.stream_snapshot_upsert(stream, out_upsert, cp_upsert)
         stream = jobs.read_table_stream(spark, base, "allocation_facts", max_files_per_trigger=1)
         jobs.stream_period_totals(stream, out_totals, cp_totals)
         stream = jobs.read_table_stream(spark, base, "allocation_facts", max_files_per_trigger=1)
         jobs.stream_dedup_facts(stream, out_dedup, cp_dedup)
         # The restart then finds the remaining deliveries.
         _stage(root, files, files, incoming)
-    curated = spark.read.parquet(out_upsert).drop("bucket").collect()
+    curated = read_latest(spark, out_upsert, ALLOCATION_FACTS).collect()
     assert_same_rows(curated, duck_rows(odd, reference_sql("plans/curate_allocation_snapshot.sql")))
     totals = spark.read.parquet(out_totals).collect()
     assert_same_rows(totals, duck_rows(odd, reference_sql("plans/stream_period_totals.sql")))
-    dedup = spark.read.schema(ALLOCATION_FACTS).parquet(out_dedup).collect()
+    dedup = spark.read.parquet(out_dedup).drop("batch").collect()
     assert_same_rows(dedup, duck_rows(odd, reference_sql("plans/stream_dedup_facts.sql")))
 
 
@@ -92,11 +94,59 @@ def test_older_version_never_overwrites_newer(spark, tmp_path):
         )
 
     table = str(tmp_path / "table")
-    jobs.merge_latest(frame(newer), table, buckets=4)
-    jobs.merge_latest(frame(older), table, buckets=4)
-    jobs.merge_latest(frame(older), table, buckets=4)
-    rows = spark.read.parquet(table).collect()
+    merge_latest(frame(newer), table)
+    for _ in range(9):
+        merge_latest(frame(older), table)
+    rows = read_latest(spark, table, ALLOCATION_FACTS).collect()
     assert [(r["row_id"], r["memo"]) for r in rows] == [(1, "new")]
+    # Eight small segments became one, and two came after it.
+    assert sorted(tier for _, tier in segments_in_use(spark, table)[1]) == [0, 0, 1]
+
+
+def test_a_merge_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    # Made-up rows for the test.
+    schema = "row_id bigint, loaded_at int, delivery_id bigint, memo string"
+    table = str(tmp_path / "table")
+    first = spark.createDataFrame([(i, 1, 1, "old") for i in range(20)], schema)
+    second = spark.createDataFrame([(i, 2, 2, "new") for i in range(10, 30)], schema)
+    merge_latest(first, table)
+
+    def fail(*args):
+        raise OSError("the log cannot be written")
+
+    monkeypatch.setattr(version_table, "_log_path", lambda path: fail() if fail.armed else os.path.join(path, "log"))
+    fail.armed = False
+    log_path, calls = version_table._log_path, []
+
+    def second_call_fails(path):
+        calls.append(path)
+        return fail() if len(calls) == 2 else log_path(path)
+
+    monkeypatch.setattr(version_table, "_log_path", second_call_fails)
+    with pytest.raises(OSError):
+        merge_latest(second, table)
+    assert {tuple(r) for r in read_latest(spark, table, first.schema).collect()} == {tuple(r) for r in first.collect()}
+    merge_latest(second, table)
+    memos = {r["row_id"]: r["memo"] for r in read_latest(spark, table, first.schema).collect()}
+    assert memos == {i: "old" if i < 10 else "new" for i in range(30)}
+
+
+def test_a_second_run_of_each_job_redoes_nothing(spark, sf0001, tmp_path):
+    def files(folder):
+        return sorted(str(p) for p in folder.rglob("*.parquet"))
+
+    for name in ("stream_usage_totals", "stream_dedup_facts", "stream_snapshot_upsert"):
+        state = tmp_path / name
+        job = getattr(stream_jobs, f"{name}_job")
+        first = sorted(map(str, job(spark, sf0001, str(state)).collect()))
+        stored = files(state)
+        assert sorted(map(str, job(spark, sf0001, str(state)).collect())) == first
+        assert files(state) == stored
+    state = tmp_path / "merge"
+    first = audit_jobs.merge_restatements_job(spark, sf0001, str(state)).count()
+    stored = files(state)
+    assert audit_jobs.merge_restatements_job(spark, sf0001, str(state)).count() == first
+    assert files(state) == stored
 
 
 def test_breach_watch_equals_batch_check(spark, sf0001):
