@@ -4,15 +4,18 @@ Every request names its own dataset, periods, dimensions, metrics, types,
 filter and default.  Instead of one plan (and one scan) per request, the
 whole queue runs as one plan:
 
-1. Each distinct filter text is compiled once into a boolean flag column
-   (a bad filter only fails the requests that use it).
-2. Every request becomes two (dataset, period, side) keys, equi-joined to
-   the fact rows; the fact row carries the request's dimension values as
-   an array and its metric values by position.
-3. One aggregation per (request, dimension values) sums every metric
-   position for both sides, with row counts.
-4. Only then is the result exploded to one row per metric for the rule
-   lookup, which joins on (pipeline, module, scope value, exact type).
+1. Each distinct filter text is compiled once into a boolean flag column that
+   is evaluated only on the snapshots its requests ask for.  A filter that does
+   not compile, or that raises an error on the data, only fails the requests
+   that use it.
+2. Requests that sum the same things share one leader.  Every leader becomes two
+   (dataset, period, side) keys, equi-joined to the fact rows; the fact row
+   carries the request's dimension values as an array and its metric values by
+   position.  Only the snapshots in the queue are read.
+3. One aggregation per (leader, dimension values) sums every metric
+   position for both sides, with row counts.  These sums are stored.
+4. Only then is the result exploded to one row per request and metric for the
+   rule lookup, which joins on (pipeline, module, scope value, exact type).
 
 A group whose dimension values hold a NULL never matches the previous
 period, as in the single check.
@@ -20,15 +23,20 @@ period, as in the single check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from pyspark.sql.utils import AnalysisException
 
 from driftcheck.functions.change import THRESHOLD_TYPE, exact_percent_change
-from driftcheck.sources.tables import shared_dir
+from driftcheck.sources.staging import stored
 
-# Requests are broadcast to the fact scan when the queue is at most this long.
-BROADCAST_REQUEST_LIMIT = 50_000
+# Requests are broadcast to the fact scan in blocks of about this many; a longer
+# queue takes one scan per block.
+REQUEST_BLOCK = 50_000
 
 # Status of a request whose filter or columns cannot be evaluated; the
 # others are those of a single guarded run.
@@ -77,8 +85,8 @@ def compile_filters(facts: DataFrame, filters: list[str | None]) -> tuple[dict,
         if text is None or not text.strip():
             continue
         try:
-            facts.select(F.expr(text).cast("boolean")).schema
-        except AnalysisException as err:
+            facts.where(text).schema
+        except (AnalysisException, PySparkException) as err:
             errors[text] = str(err).splitlines()[0]
             continue
         ids[text] = len(ids) + 1
@@ -110,14 +118,23 @@ def request_sides(requests: DataFrame) -> DataFrame:
     ).select("request_id", "dataset", "dimensions", "metrics", "_filter_id", "_s._side", "_s.period")
 
 
+def in_snapshots(snapshots: set[tuple[str, str]]) -> Column:
+    """Whether a fact row belongs to one of the (dataset, period) pairs."""
+    by_dataset: dict[str, list[str]] = {}
+    for dataset, period in sorted(snapshots):
+        by_dataset.setdefault(dataset, []).append(period)
+    tests = [(F.col("dataset") == dataset) & F.col("period").isin(periods) for dataset, periods in by_dataset.items()]
+    return reduce(lambda a, b: a | b, tests, F.lit(False))
+
+
 def matched_rows(
     facts: DataFrame,
     sides: DataFrame,
     ids: dict,
+    snapshots: dict[str, set[tuple[str, str]]],
     dimension_columns: list[str],
     metric_columns: list[str],
     max_metrics: int,
-    broadcast_sides: bool,
     max_dimensions: int = 1,
 ) -> DataFrame:
     """Fact rows paired with every request side they belong to.
@@ -125,14 +142,17 @@ def matched_rows(
     Output: ``request_id``, ``_side``, ``dimension_values`` (strings in the
     request's order) and ``_m1`` .. ``_mK`` (metric values by position).
     """
-    flags = F.array(*[F.when(F.coalesce(F.expr(t).cast("boolean"), F.lit(False)), F.lit(i)) for t, i in ids.items()], F.lit(0))
+    def flag(text: str, number: int) -> Column:
+        # The filter is evaluated only on its own snapshots.
+        return F.when(in_snapshots(snapshots[text]), F.when(F.expr(text), F.lit(number)))
+
+    flags = F.array(*[flag(text, number) for text, number in ids.items()], F.lit(0))
     dims_map = F.create_map(*[x for c in dimension_columns for x in (F.lit(c), F.col(c).cast("string"))])
     metric_map = F.create_map(*[x for c in metric_columns for x in (F.lit(c), F.col(c).cast("decimal(38,2)"))])
     flagged = facts.select(
         "dataset", "period", flags.alias("_flags"), dims_map.alias("_dims"), metric_map.alias("_mets")
     )
-    right = F.broadcast(sides) if broadcast_sides else sides
-    joined = flagged.join(right, ["dataset", "period"]).where(F.array_contains("_flags", F.col("_filter_id")))
+    joined = flagged.join(F.broadcast(sides), ["dataset", "period"]).where(F.array_contains("_flags", F.col("_filter_id")))
     return joined.select(
         "request_id",
         "_side",
@@ -167,12 +187,15 @@ def group_sums(rows: DataFrame, max_metrics: int) -> DataFrame:
 
 
 def metric_changes(groups: DataFrame, requests: DataFrame, max_metrics: int) -> DataFrame:
-    """One row per current group and metric: percent change and the scope value."""
-    current = groups.where(F.col("_cur_rows") > 0)
+    """One row per request, current group and metric: percent change and the scope value.
+
+    ``groups`` holds the sums of leaders; ``requests`` names each one's ``_leader``.
+    """
+    current = groups.where(F.col("_cur_rows") > 0).withColumnRenamed("request_id", "_leader")
     null_key = F.exists("dimension_values", lambda v: v.isNull())
     matched = (F.col("_prev_rows") > 0) & ~null_key
     per_metric = current.select(
-        "request_id",
+        "_leader",
         "dimension_values",
         F.explode(
             F.array(
@@ -188,9 +211,10 @@ def metric_changes(groups: DataFrame, requests: DataFrame, max_metrics: int) ->
         ).alias("_x"),
     )
     info = requests.select(
-        "request_id", "pipeline", "module", "dimensions", "metrics", "metric_types", "scope_column", "default_threshold"
+        "request_id", "_leader", "pipeline", "module", "dimensions", "metrics", "metric_types", "scope_column",
+        "default_threshold",
     )
-    joined = per_metric.join(info, "request_id").where(
+    joined = per_metric.join(info, "_leader").where(
         F.col("_x.pos") <= F.size("metrics")
     )
     pos = F.col("_x.pos")
@@ -234,64 +258,117 @@ def run_request_batch(
     ``request_id, status, current_rows, previous_rows, breach_count``;
     requests whose filter or columns cannot be evaluated get ``FAILED``.
     """
-    known = set(facts.columns)
+    return finish_requests(*request_sums(facts, rules, requests), rules)
+
+
+def request_sums(facts: DataFrame, rules: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queue with its guard results, and the group sums of all its leaders, both stored.
+
+    Facts are read once.  Should a filter raise an error on the data, each filter
+    is tried alone, those at fault are set aside and the rest is read again.
+    """
+    # The queue is configuration: its distinct filters and snapshots become part of the plan.
+    asked = requests.select(
+        "filter_condition", "dataset", F.explode(F.array("current_period", "previous_period")).alias("period")
+    ).distinct().collect()
+    snapshots: dict[str, set[tuple[str, str]]] = {}
+    for row in asked:
+        snapshots.setdefault(row["filter_condition"], set()).add((row["dataset"], row["period"]))
+    wanted = set().union(*snapshots.values())
+    facts = facts.where(
+        F.col("dataset").isin(sorted({dataset for dataset, _ in wanted}))
+        & F.col("period").isin(sorted({period for _, period in wanted}))
+    )
+    ids, _ = compile_filters(facts, list(snapshots))
     guarded = rule_guards(requests, rules)
+    try:
+        return _request_sums(facts, guarded, requests, ids, snapshots)
+    except PySparkException:
+        sound = {text: number for text, number in ids.items() if _runs(facts, text, snapshots[text])}
+        if len(sound) == len(ids):
+            raise
+        return _request_sums(facts, guarded, requests, sound, snapshots)
+
+
+def _runs(facts: DataFrame, text: str, snapshots: set[tuple[str, str]]) -> bool:
+    """Whether a filter can be evaluated on all rows of its snapshots."""
+    try:
+        facts.where(in_snapshots(snapshots)).agg(F.count_if(F.expr(text))).first()
+    except PySparkException:
+        return False
+    return True
+
+
+def _request_sums(
+    facts: DataFrame, guarded: DataFrame, requests: DataFrame, ids: dict, snapshots: dict[str, set[tuple[str, str]]]
+) -> tuple[DataFrame, DataFrame]:
+    known = set(facts.columns)
+    numeric = sorted(field.name for field in facts.schema if isinstance(field.dataType, NumericType))
     stats = requests.agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.size("metrics")).alias("k"),
         F.max(F.size("dimensions")).alias("d"),
-        F.collect_set("filter_condition").alias("filters"),
         F.array_distinct(F.flatten(F.collect_set("dimensions"))).alias("dims"),
         F.array_distinct(F.flatten(F.collect_set("metrics"))).alias("mets"),
     ).first()
     max_metrics = max(int(stats["k"] or 0), 1)
-    ids, errors = compile_filters(facts, list(stats["filters"]))
-    column_ok = F.forall(
-        F.concat("dimensions", "metrics"), lambda c: c.isin(*sorted(known))
+    column_ok = (
+        F.forall("dimensions", lambda c: c.isin(*sorted(known)))
+        & F.forall("metrics", lambda c: c.isin(*numeric))
+        & (F.size("metrics") == F.size("metric_types"))
     )
-    staged = guarded.withColumns(
-        {
-            "_filter_id": _filter_id(F.col("filter_condition"), ids),
-            "_columns_ok": F.coalesce(column_ok, F.lit(False)),
-        }
+    same_sums = Window.partitionBy(
+        "dataset", "current_period", "previous_period", "dimensions", "metrics", "_filter_id", "_runnable"
     )
-    runnable = staged.where(
-        F.col("_has_module_rules")
-        & F.col("_has_metric_rules")
-        & F.col("_scope_ok")
-        & F.col("_filter_id").isNotNull()
-        & F.col("_columns_ok")
+    staged = (
+        guarded.withColumn("_filter_id", _filter_id(F.col("filter_condition"), ids))
+        .withColumn("_columns_ok", F.coalesce(column_ok, F.lit(False)))
+        .withColumn(
+            "_runnable",
+            F.col("_has_module_rules")
+            & F.col("_has_metric_rules")
+            & F.col("_scope_ok")
+            & F.col("_filter_id").isNotNull()
+            & F.col("_columns_ok"),
+        )
+        .withColumn("_leader", F.min("request_id").over(same_sums))
     )
+    staged = stored(staged, "staged_requests")
+    leaders = staged.where(F.col("_runnable") & (F.col("_leader") == F.col("request_id")))
     # Only columns that some request names are carried with the fact rows.
     dimension_columns = sorted(set(stats["dims"] or []) & known)
-    metric_columns = sorted(set(stats["mets"] or []) & known)
-    rows = matched_rows(
-        facts,
-        request_sides(runnable),
-        ids,
-        dimension_columns or [facts.columns[0]],
-        metric_columns or [facts.columns[0]],
-        max_metrics,
-        broadcast_sides=int(stats["n"]) <= BROADCAST_REQUEST_LIMIT,
-        max_dimensions=max(int(stats["d"] or 0), 1),
-    )
-    # The group sums feed the counts, the breach test and both outputs:
-    # store them once (they are far smaller than the facts) instead of
-    # recomputing the scan for every use.
-    shared_dir(facts.sparkSession)
-    groups = group_sums(rows, max_metrics).checkpoint(eager=True)
-    counts = groups.groupBy("request_id").agg(
+    metric_columns = sorted(set(stats["mets"] or []) & set(numeric))
+    blocks = -(-int(stats["n"]) // REQUEST_BLOCK) or 1
+    rows = [
+        matched_rows(
+            facts,
+            request_sides(leaders.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == block)),
+            ids,
+            snapshots,
+            dimension_columns or [facts.columns[0]],
+            metric_columns or numeric[:1],
+            max_metrics,
+            max_dimensions=max(int(stats["d"] or 0), 1),
+        )
+        for block in range(blocks)
+    ]
+    return staged, stored(group_sums(reduce(DataFrame.union, rows), max_metrics), "request_sums")
+
+
+def finish_requests(staged: DataFrame, groups: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Summary and breach rows of the ``staged`` requests from stored group sums; reads no facts."""
+    max_metrics = sum(1 for name in groups.columns if name.startswith("_c") and name[2:].isdigit())
+    counts = groups.groupBy(F.col("request_id").alias("_leader")).agg(
         F.sum("_cur_rows").alias("_c_rows"), F.sum("_prev_rows").alias("_p_rows")
     )
     # One row per (request, group, metric) with its threshold and breach flag;
     # stored once because the summary and the breach rows both read it.
-    checked = breach_flags(with_thresholds(metric_changes(groups, requests, max_metrics), rules)).checkpoint(
-        eager=True
-    )
+    changes = metric_changes(groups, staged.where("_runnable"), max_metrics)
+    checked = stored(breach_flags(with_thresholds(changes, rules)), "checked_requests")
     breaching_groups = (
         checked.where("_breach").groupBy("request_id").agg(F.count_distinct("dimension_values").alias("_breaches"))
     )
-    summary_in = staged.join(counts, "request_id", "left").join(breaching_groups, "request_id", "left")
+    summary_in = staged.join(counts, "_leader", "left").join(breaching_groups, "request_id", "left")
     c_rows = F.coalesce(F.col("_c_rows"), F.lit(0)).cast("bigint")
     p_rows = F.coalesce(F.col("_p_rows"), F.lit(0)).cast("bigint")
     breaches = F.coalesce(F.col("_breaches"), F.lit(0)).cast("bigint")
@@ -339,8 +416,6 @@ def lint_requests(requests: DataFrame, rules: DataFrame, fact_columns: list[str]
     ``resubmitted`` marks a request when an earlier-requested row has the
     same values in every column but ``request_id`` and ``requested_at``.
     """
-    from pyspark.sql import Window
-
     guarded = rule_guards(requests, rules)
     same = [c for c in requests.columns if c not in ("request_id", "requested_at")]
     first_asked = F.min("requested_at").over(Window.partitionBy(*same))

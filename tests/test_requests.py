@@ -17,32 +17,68 @@ def test_matches_reference_sql(spark, request, which, name):
     assert_same_rows(got, want)
 
 
-def test_interrupted_batch_resumes_without_redoing_or_duplicating(spark, sf001, tmp_path):
+def test_interrupted_batch_resumes_without_redoing_or_duplicating(spark, sf001, tmp_path, monkeypatch):
+    from driftcheck.operators import batch
     from driftcheck.sources.tables import read_table
 
     facts = read_table(spark, sf001, "allocation_facts")
     rules = read_table(spark, sf001, "threshold_rules")
     requests = read_table(spark, sf001, "validation_requests")
     state = str(tmp_path / "state")
-    partial = request_jobs.resume_request_batch(facts, rules, requests, state, chunk_size=20, max_chunks=1)
-    first = {r["request_id"] for r in partial.collect()}
-    assert len(first) == 20
-    stored_before = {
-        r["request_id"]: r["status"]
-        for r in spark.read.parquet(str(tmp_path / "state" / "summary")).collect()
-    }
-    final = request_jobs.resume_request_batch(facts, rules, requests, state, chunk_size=20, max_chunks=1)
-    second = {r["request_id"] for r in final.collect()}
-    assert first < second and len(second) == 40
-    again = request_jobs.resume_request_batch(facts, rules, requests, state, chunk_size=20)
-    rows = again.collect()
-    assert len(rows) == requests.count()
-    assert len({r["request_id"] for r in rows}) == len(rows)
-    assert {r["request_id"]: r["status"] for r in rows if r["request_id"] in stored_before} == stored_before
-    full = request_jobs.validate_request_batch_job(spark, sf001).collect()
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, full))
-    stored_breaches = spark.read.parquet(str(tmp_path / "state" / "breach_rows"))
-    assert stored_breaches.count() == stored_breaches.distinct().count()
+    finish, calls = batch.finish_requests, []
+
+    def stops_at_second_chunk(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("the run is interrupted")
+        return finish(*args)
+
+    monkeypatch.setattr(batch, "finish_requests", stops_at_second_chunk)
+    with pytest.raises(OSError):
+        request_jobs.resume_request_batch(facts, rules, requests, state, chunk_size=20)
+    before = {tuple(r) for r in request_jobs.read_summary(spark, state).collect()}
+    assert len(before) == 20
+    rows = [tuple(r) for r in request_jobs.resume_request_batch(facts, rules, requests, state, chunk_size=40).collect()]
+    assert len(rows) == requests.count() == len({r[0] for r in rows})
+    assert before < set(rows)
+    summary, breach_rows = batch.run_request_batch(facts, rules, requests)
+    assert sorted(rows) == sorted(map(tuple, summary.collect()))
+    stored = request_jobs.read_breach_rows(spark, state).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, breach_rows.collect()))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"filter_condition": "1 / (amount - amount) > 0"},
+        {"filter_condition": "CAST(memo AS INT) > 0"},
+        {"filter_condition": "sum(amount) > 0"},
+        {"metric_types": []},
+        {"metrics": ["memo"]},
+    ],
+)
+def test_bad_requests_fail_alone(spark, sf0001, change):
+    from driftcheck.operators.batch import run_request_batch
+    from driftcheck.sources.tables import read_table
+
+    facts = read_table(spark, sf0001, "allocation_facts")
+    rules = read_table(spark, sf0001, "threshold_rules")
+    queue = read_table(spark, sf0001, "validation_requests")
+    good = next(r.asDict() for r in run_candidates(queue) if r["dataset"] == "alloc_final")
+    # Made-up requests: a sound one and a copy that cannot be evaluated.
+    good |= {"request_id": 1, "filter_condition": None, "metrics": ["amount"], "metric_types": ["Cost"]}
+    bad = good | {"request_id": 2} | change
+    requests = spark.createDataFrame([tuple(x[c] for c in queue.columns) for x in (good, bad)], queue.schema)
+    status = {r["request_id"]: r["status"] for r in run_request_batch(facts, rules, requests)[0].collect()}
+    assert status[1] in ("BREACHED", "PASSED")
+    assert status[2] in ("FAILED", "NO_METRIC_RULES" if change == {"metric_types": []} else "FAILED")
+
+
+def run_candidates(queue):
+    """Queued requests of the owner whose rules cover the facts."""
+    return queue.where("pipeline = 'allocation' AND module = 'final_transform' AND scope_column = 'country'").where(
+        "array_contains(dimensions, 'country')"
+    ).orderBy("request_id").collect()
 
 
 def test_a_failing_request_does_not_stop_the_others(spark, sf0001):
