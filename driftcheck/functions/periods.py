@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WELL_FORMED = r"^[0-9]{4}-(0[1-9]|1[0-2])-01$"
-SLASHED_FIRST_DAY = r"^[0-9]{4}/(0[1-9]|1[0-2])/01$"
-YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+# \z is the very end of the text; $ would also match before a final line break.
+WELL_FORMED = r"^[0-9]{4}-(0[1-9]|1[0-2])-01\z"
+SLASHED_FIRST_DAY = r"^[0-9]{4}/(0[1-9]|1[0-2])/01\z"
+YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftcheck.sources.staging import stored
 from driftcheck.spec import threshold_column
 
 
@@ -38,13 +39,14 @@ def rank_breaches(table: DataFrame, dimensions: list[str]) -> DataFrame:
     """Add ``position``, the 1-based rank in the sorted breach order.
 
     A global ``row_number`` would pull every row into one task, so the
-    rank is computed from a range-partitioned sort: each row's rank within
-    its partition plus the row counts of all earlier partitions.
+    rank is computed from range partitions: each row's rank within its
+    partition plus the row counts of all earlier partitions.  The partitioned
+    rows are stored first.  Cutting ranges samples the rows, so a second
+    computation could cut them elsewhere.
     """
     order = [F.col(d).asc_nulls_first() for d in dimensions]
-    ranked = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_part = ranked.withColumn("_part", F.spark_partition_id())
-    return _global_position(with_part, order)
+    cut = table.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    return _global_position(stored(cut, "ranked_breaches"), order)
 
 
 def _global_position(df: DataFrame, order: list[Column]) -> DataFrame:

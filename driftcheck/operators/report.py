@@ -38,7 +38,6 @@ def render_table_text(
     table: DataFrame,
     order_by: list[str],
     separator: str = SEPARATOR,
-    max_lines: int | None = None,
 ) -> DataFrame:
     """One row ``(text, lines)``: a header of column names, then one line per row.
 
@@ -47,13 +46,7 @@ def render_table_text(
     included); decimals and doubles show exactly two places.  Lines are
     ordered by ``order_by`` ascending, NULLs first, joined by a newline,
     with no trailing newline.
-
-    With ``max_lines``, only the first that many lines are rendered (a
-    distributed top-k, not a full sort) and a last line says how many rows
-    were left out; ``lines`` still counts every row.
     """
-    if max_lines is not None:
-        return _render_capped(table, order_by, separator, max_lines)
     columns = table.columns
     header = separator.join(columns)
     keys = [f"_k{i}" for i in range(len(order_by))]
@@ -68,18 +61,6 @@ def render_table_text(
     )
 
 
-def _render_capped(table: DataFrame, order_by: list[str], separator: str, max_lines: int) -> DataFrame:
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    shown = render_table_text(table.orderBy(*order).limit(max_lines), order_by, separator)
-    total = table.agg(F.lit(None).cast("string").alias("text"), F.count(F.lit(1)).alias("lines"))
-    # Two one-row results, put side by side by a union and one aggregation.
-    both = shown.select("text", F.lit(None).cast("bigint").alias("lines")).unionByName(total)
-    combined = both.agg(F.max("text").alias("text"), F.max("lines").alias("lines"))
-    omitted = F.col("lines") - F.lit(max_lines)
-    note = F.when(omitted > 0, F.format_string("... %d more rows", omitted))
-    return combined.select(F.concat_ws("\n", F.col("text"), note).alias("text"), "lines")
-
-
 def parameter_lines(params: list[tuple[str, str]]) -> str:
     """``name=value`` pairs, one per line."""
     return "\n".join(f"{k}={'' if v is None else v}" for k, v in params)

@@ -44,18 +44,39 @@ def smallest_explaining_sets(changes: DataFrame, totals: DataFrame, key: str, sh
     joined = changes.join(totals, key)
     direction = F.signum(F.col("delta"))
     push = (F.col("member_delta") * direction).cast("double")
+    # Members are first summed by size class, eight to each doubling.  Only classes
+    # that begin below the goal are then ordered, each by itself, so no task
+    # sorts all members of a country.
     pushing = joined.where(push > 0).withColumn("_push", push)
-    order = Window.partitionBy(key, "dimension").orderBy(F.col("_push").desc(), F.col("member").asc_nulls_first())
-    ranked = pushing.withColumn("_rank", F.row_number().over(order)).withColumn(
-        "_cum", F.sum("_push").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    pushing = pushing.withColumn("_class", F.floor(F.log2("_push") * 8))
+    larger = (
+        Window.partitionBy(key, "dimension")
+        .orderBy(F.col("_class").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    classes = (
+        pushing.groupBy(key, "dimension", "_class")
+        .agg(F.sum("_push").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .select(
+            key,
+            "dimension",
+            "_class",
+            F.coalesce(F.sum("_sum").over(larger), F.lit(0.0)).alias("_larger"),
+            F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_ahead"),
+        )
     )
     goal = F.abs(F.col("delta")).cast("double") * F.lit(share)
-    ranked = ranked.withColumn("_reached", F.col("_cum") >= goal)
-    first_reach = Window.partitionBy(key, "dimension")
-    ranked = ranked.withColumn(
-        "_k", F.coalesce(F.min(F.when(F.col("_reached"), F.col("_rank"))).over(first_reach), F.max("_rank").over(first_reach))
+    order = Window.partitionBy(key, "dimension", "_class").orderBy(
+        F.col("_push").desc(), F.col("member").asc_nulls_first()
+    )
+    before = F.coalesce(F.sum("_push").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    chosen = (
+        pushing.join(classes, [key, "dimension", "_class"])
+        .where(F.col("_larger") < goal)
+        .withColumn("_rank", F.col("_ahead") + F.row_number().over(order))
+        .withColumn("_before", F.col("_larger") + before)
+        .where(F.col("_before") < goal)
     )
-    chosen = ranked.where(F.col("_rank") <= F.col("_k"))
     per_dimension = chosen.groupBy(key, "dimension", "delta").agg(
         F.count(F.lit(1)).alias("member_count"),
         F.sort_array(F.collect_list(F.struct("_rank", "member"))).alias("_members"),

@@ -53,10 +53,13 @@ def sampled_totals(
     """Totals of ``column`` per key estimated from a Bernoulli sample of the rows.
 
     Every row is kept independently with probability ``fraction``; the
-    sum of the kept values is scaled by ``1 / fraction``.  The same seed
-    over the same stored files gives the same sample.
+    sum of the kept values is scaled by ``1 / fraction``.  ``facts`` must be
+    read from files: a hash of the seed, the file's name and the row's place in
+    it decides, so the same seed over the same stored files gives the same
+    sample, however the files are split into tasks.
     """
-    sample = facts.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = facts.where(F.pmod(draw, F.lit(1 << 32)) < F.lit(int(fraction * (1 << 32))))
     return sample.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum(F.col(column).cast("double")), F.lit(0.0)) / F.lit(fraction)).alias("estimated_amount"),

@@ -19,6 +19,16 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def month_range(facts: DataFrame) -> tuple[str, str]:
+    """First and last month with a well-formed label in the data."""
+    from driftcheck.functions.periods import is_well_formed
+
+    ends = facts.where(is_well_formed("period")).agg(F.min("period"), F.max("period")).first()
+    if ends[0] is None:
+        raise ValueError("no row has a well-formed period label")
+    return ends[0], ends[1]
+
+
 def breach_triage_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issue probability for held-out and unreviewed alerts, from a model fitted on the rest.
 
@@ -43,10 +53,11 @@ def next_period_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from driftcheck.functions.periods import label_of
     from driftcheck.operators.baselines import monthly_series, trend_forecast
-    from driftcheck.plans.history_jobs import FIRST_PERIOD, LAST_PERIOD
 
     keys = ["dataset", "country"]
-    series = monthly_series(read_table(spark, tables_dir, "allocation_facts"), keys, FIRST_PERIOD, LAST_PERIOD)
+    facts = read_table(spark, tables_dir, "allocation_facts")
+    months = month_range(facts)
+    series = monthly_series(facts, keys, *months)
     out = trend_forecast(series, keys)
     return out.select(*keys, label_of("idx").alias("period"), "actual", "forecast", "lower", "upper", "deviation", "flagged")
 
@@ -86,13 +97,12 @@ def site_profile_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Sites grouped by the shape of their monthly final-allocation amount, with a threshold per group."""
     from driftcheck.operators.baselines import monthly_series
     from driftcheck.operators.clusters import cluster_shapes, cluster_thresholds, site_shapes
-    from driftcheck.plans.history_jobs import FIRST_PERIOD, LAST_PERIOD
 
     _ensure_checkpoints(spark)
     facts = read_table(spark, tables_dir, "allocation_facts").where(
         (F.col("dataset") == "alloc_final") & F.col("site").isNotNull()
     )
-    series = monthly_series(facts, ["site"], FIRST_PERIOD, LAST_PERIOD).checkpoint()
+    series = monthly_series(facts, ["site"], *month_range(facts)).checkpoint()
     assigned = cluster_shapes(site_shapes(series, "site"), k=4, seed=7).checkpoint()
     thresholds = cluster_thresholds(series, assigned, "site", 0.9)
     sites = read_table(spark, tables_dir, "sites").select("site", "country_code", "region")

@@ -30,16 +30,6 @@ from driftcheck.operators.snapshot import filter_period
 from driftcheck.plans.check import breach_schema_like, breaches_from_totals
 from driftcheck.spec import CheckSpec
 
-STATUSES = (
-    "NO_MODULE_RULES",
-    "NO_METRIC_RULES",
-    "SCOPE_NOT_A_DIMENSION",
-    "CURRENT_EMPTY",
-    "PREVIOUS_EMPTY",
-    "PASSED",
-    "BREACHED",
-)
-
 # The wide rule table has one row per scope value of one module; below this
 # many module rules it is broadcast, above it Spark chooses from sizes.
 BROADCAST_RULE_LIMIT = 100_000
@@ -165,6 +155,8 @@ def validate_periods(
         current_rows, previous_rows = int(sizes["c"]), int(sizes["p"])
         if current_rows == 0:
             status = "CURRENT_EMPTY"
+            # The run stops here, so the previous snapshot counts as not looked at.
+            previous_rows = None
         elif previous_rows == 0:
             status = "PREVIOUS_EMPTY"
         else:

@@ -18,7 +18,8 @@ from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.rule_audits import RULE_KEY
 
 FIELD_COUNT = 5
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# \z is the very end of the text; $ would also match before a final line break.
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 class MalformedRuleLine(ValueError):
@@ -49,7 +50,7 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, "\t", -1)
     fifth = F.element_at(fields, FIELD_COUNT)
     skipped = (text == "") | text.startswith("#")

@@ -194,13 +194,19 @@ def test_plan_has_no_python_udf(spark, frames):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_render_can_cap_lines_and_count_the_rest(spark):
-    df = spark.range(10).selectExpr("CAST(id AS STRING) AS k", "CAST(id AS DECIMAL(22,2)) AS v")
-    row = render_table_text(df, ["k"], max_lines=3).first()
-    assert row["text"].split("\n") == ["k|v", "0|0.00", "1|1.00", "2|2.00", "... 7 more rows"]
-    assert row["lines"] == 10
-    whole = render_table_text(df, ["k"], max_lines=20).first()
-    assert whole["text"] == render_table_text(df, ["k"]).first()["text"]
+def test_positions_have_no_gaps_on_a_large_table(spark):
+    from driftcheck.operators.breaches import rank_breaches
+
+    keys = spark.range(300_000, numPartitions=16).selectExpr("format_string('%07d', (id * 7919) % 300000) AS k")
+    wrong = rank_breaches(keys, ["k"]).where("position <> CAST(k AS INT) + 1").count()
+    assert wrong == 0
+
+
+def test_summary_leaves_out_counts_behind_a_failed_guard(spark, frames):
+    run = validate_periods(frames["bad"], frames["previous"], frames["rules"], replace(BASE, where="1=2"))
+    summary = run.summary.first()
+    assert (summary["current_rows"], summary["previous_rows"]) == (0, None)
+    run.unpersist()
 
 
 def test_render_formats_other_numbers_with_two_places(spark):
