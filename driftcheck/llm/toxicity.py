@@ -15,7 +15,7 @@ from driftcheck.llm.recurrent_model import BATCH, WINDOW, Network, Vocabulary, s
 from driftcheck.llm.word_arrays import Words, joined, runs_of_words
 
 # Labelled documents from which the model is learned, and windows of each.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = 8000, 5
+TRAINING_DOCUMENTS, TRAINING_WINDOWS = 6000, 6
 # Mini-batches to learn from, but at most this many rounds over the same windows.
 TRAINING_BATCHES, TRAINING_ROUNDS = 320, 16
 # A word gets its own vector when this many training documents have it, or when
@@ -63,20 +63,8 @@ class ToxicityModel:
         return sigmoid(np.clip(document_features(words.rows, row, scores) @ self.summary, -30, 30))
 
 
-def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> ToxicityModel:
-    """Learn from labelled texts; without both labels, every text scores 0.
-
-    Four of five texts teach the network, window by window.  The others teach
-    how window scores add up to the score of a text.  Word vectors start from
-    how much more often toxic texts have the word.
-    """
-    labels = np.asarray(labels, dtype=np.float32)
-    if len(set(labels.tolist())) < 2:
-        return ToxicityModel(Network(0), np.empty(0, dtype=np.uint64), np.array([-30.0, 0, 0, 0, 0]))
-    runs = list(runs_of_words(pa.array(texts, pa.string()), PLAIN_VALUES))
-    words = joined(runs)
-    rng = np.random.default_rng(seed)
-    teaches = rng.random(len(texts)) < 0.8
+def telling_words(words: Words, teaches: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words that get a vector, and how far each leans to toxic texts."""
     row_of_word = words.row_of_word()
     taught = teaches[row_of_word]
     order = np.lexsort((row_of_word[taught], words.hashes[taught]))
@@ -90,6 +78,24 @@ def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> Toxic
     telling = np.abs(lean) > TELLING
     chosen = (count >= COMMON) | (telling & (count > 3))
     known, lean = known[chosen], np.where(telling, lean - np.sign(lean) * TELLING, 0)[chosen]
+    return known, lean
+
+
+def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> ToxicityModel:
+    """Learn from labelled texts; without both labels, every text scores 0.
+
+    Four of five texts teach the network, window by window.  The others teach
+    how window scores add up to the score of a text.  Word vectors start from
+    how much more often toxic texts have the word.
+    """
+    labels = np.asarray(labels, dtype=np.float32)
+    if len(set(labels.tolist())) < 2:
+        return ToxicityModel(Network(0), np.empty(0, dtype=np.uint64), np.array([-30.0, 0, 0, 0, 0]))
+    column = pa.array(texts, pa.string())
+    words = joined(list(runs_of_words(column, PLAIN_VALUES)))
+    rng = np.random.default_rng(seed)
+    teaches = rng.random(len(texts)) < 0.8
+    known, lean = telling_words(words, teaches, labels)
     distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     vocabulary = Vocabulary.of(words.data, words.starts[first], words.ends[first], distinct, known)
     row, offset = windows(np.diff(words.bounds))
@@ -103,6 +109,8 @@ def learn_toxicity(texts: list[str], labels: np.ndarray, seed: int = 4) -> Toxic
     rounds = min(TRAINING_ROUNDS, -(-TRAINING_BATCHES * BATCH // max(1, len(chosen))))
     network.train(vocabulary, which[np.where(filled, at, 0)], filled.astype(np.float32), labels[row[chosen]], rounds)
     # Run by run: the vectors of all distinct words at once would take much memory.
+    del words, vocabulary, which
+    runs = runs_of_words(column, PLAIN_VALUES)
     features = np.concatenate([document_features(run.rows, *window_scores(network, known, run)) for run in runs])
     own = ~teaches if len(set(labels[~teaches].tolist())) == 2 else np.ones(len(texts), dtype=bool)
     return ToxicityModel(network, known, _logistic(features[own], labels[own]))
@@ -126,7 +134,7 @@ def held_out(doc_id: Column) -> Column:
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Score every whole text from 0 to 1; higher is more likely toxic.
 
-    Learns from at most 8000 labelled documents whose doc_id is not held out,
+    Learns from at most 6000 labelled documents whose doc_id is not held out,
     chosen by a hash.  Returns doc_id, held_out, score and predicted (1 from
     ``threshold`` on).  Only the text enters a score.  A NULL text counts as
     empty.  A doc_id with several labels counts as toxic if any of them is.
