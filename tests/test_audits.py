@@ -47,10 +47,10 @@ def test_merge_restatements_equals_curated_and_is_idempotent(spark, odd, tmp_pat
     facts = read_table(spark, odd, "allocation_facts")
     manifest = read_table(spark, odd, "snapshot_manifest")
     table, ledger = str(tmp_path / "curated"), str(tmp_path / "ledger")
-    first = merge_restatements(facts, manifest, table, ledger, buckets=8).collect()
+    first = merge_restatements(facts, manifest, table, ledger).collect()
     want = duck_rows(odd, reference_sql("plans/curate_allocation_snapshot.sql"))
     assert_same_rows(first, want)
-    again = merge_restatements(facts, manifest, table, ledger, buckets=8).collect()
+    again = merge_restatements(facts, manifest, table, ledger).collect()
     assert_same_rows(again, want)
     merged = spark.read.parquet(ledger)
     assert merged.count() == manifest.count() == merged.select("delivery_id").distinct().count()
