@@ -41,9 +41,10 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law
     (``key``: doc_id and shard count decide), shard, slot (0, 1, ... within the
-    shard, in order of the hashed doc_id) and grown_shard, the shard with one
+    shard, in order of a hash of doc_id and text) and grown_shard, the shard with one
     more shard.  A NULL text counts as empty.  Rows with NULL or equal doc_id
-    share a shard.  Only these narrow columns are shuffled, never the text.
+    share a shard; their texts spread them over the tasks that number the
+    slots.  Only these narrow columns are shuffled, never the text.
     """
     binary = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     placed = documents.select(
@@ -53,7 +54,7 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
         F.lit("key").alias("law"),
         jump_shard(F.col("doc_id"), shards).alias("shard"),
         jump_shard(F.col("doc_id"), shards + 1).alias("grown_shard"),
-        F.xxhash64("doc_id", F.lit("slot")).alias("_order"),
+        F.xxhash64("doc_id", "text", F.lit("slot")).alias("_order"),
         F.lit(1).cast("long").alias("_one"),
     )
     return with_offset(placed, "shard", "_order", "_one", "slot").select(

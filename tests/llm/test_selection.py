@@ -91,6 +91,16 @@ def test_slots_have_no_gaps(spark):
     assert shard_documents(documents(spark, [])).collect() == []
 
 
+def test_rows_of_one_id_keep_their_slots_under_any_partitioning(spark):
+    docs = documents(spark, [(7, f"text {i}", None) for i in range(500)])
+    slots = [
+        {(r["text_crc32"], r["slot"]) for r in shard_documents(docs.repartition(parts, column)).collect()}
+        for parts, column in ((3, "text"), (7, F.reverse("text")))
+    ]
+    assert slots[0] == slots[1]
+    assert sorted(slot for _, slot in slots[0]) == list(range(500))
+
+
 def prose(rng, words):
     return " ".join(rng.choice(["lorem", "ipsum", "dolor", "amet", "tempor"]) + str(rng.choice("abcdefghij")) for _ in range(words))
 
