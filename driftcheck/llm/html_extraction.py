@@ -40,6 +40,12 @@ BOILERPLATE_WORDS = frozenset(
     "promotion recommended related reply replies respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Places whose articles are comments or pointers to other pages, by element and by whole class or id.
+SIDE = frozenset("aside nav footer".split())
+_SIDE_NAME = re.compile(
+    r"(?:comments?|replies|related|recommended)"
+    r"(?:[-_]?(?:area|articles|block|container|list|posts|section|stories|thread|wrap|wrapper))?"
+)
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
@@ -66,7 +72,12 @@ class _Element:
     tag: str
     number: int
     in_article: bool
-    in_boilerplate: bool
+    parent: _Element | None = None
+    marked: bool = False
+    side: bool = False
+    in_side: bool = False
+    holds_article: bool = False
+    in_boilerplate: bool = False
 
 
 @dataclass
@@ -74,31 +85,57 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
+    elements: list[_Element] = field(default_factory=list)
+    owners: list[_Element] = field(default_factory=list)
 
     def close(self, element: _Element) -> None:
         if self.pieces:
             text = " ".join(html.unescape("".join(self.pieces)).split())
             if text:
                 heading = len(element.tag) == 2 and element.tag[0] == "h"
-                self.blocks.append(
-                    Block(text, element.number, element.in_article, element.in_boilerplate, heading, self.linked)
-                )
+                self.blocks.append(Block(text, element.number, element.in_article, False, heading, self.linked))
+                self.owners.append(element)
         self.pieces, self.linked = [], 0
 
-
-def _boilerplate(tag: str, attributes: str, inside: _Element) -> bool:
-    if tag in BOILERPLATE or (tag == "header" and not inside.in_article):
-        return True
+    def open(self, tag: str, number: int, attributes: str, inside: _Element) -> _Element:
+        marked, side = _boilerplate(tag, attributes, inside)
+        element = _Element(tag, number, inside.in_article or tag in ARTICLE, inside, marked, side, inside.in_side or side)
+        self.elements.append(element)
+        holder = element if tag in ARTICLE else None
+        while holder and not holder.holds_article:
+            holder.holds_article = True
+            holder = holder.parent
+        return element
+
+    def mark_boilerplate(self) -> None:
+        """Pass marks on to everything inside, except those of elements wrapped around an article.
+
+        Comments and related pages are often articles too, so their places stay
+        marked, unless the page has no other article.
+        """
+        other = any(element.tag in ARTICLE and not element.in_side for element in self.elements)
+        for element in self.elements:
+            side = element.side and (other or element.parent.in_article)
+            own = element.marked and (side or not element.holds_article)
+            element.in_boilerplate = own or element.parent.in_boilerplate
+        for block, element in zip(self.blocks, self.owners, strict=True):
+            block.in_boilerplate = element.in_boilerplate
+
+
+def _boilerplate(tag: str, attributes: str, inside: _Element) -> tuple[bool, bool]:
+    """Whether an element looks like boilerplate, and whether articles in it are not the page's own."""
+    marked = tag in BOILERPLATE or (tag == "header" and not inside.in_article)
     if "=" not in attributes or tag in ("body", "html"):
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not BOILERPLATE_WORDS.isdisjoint(_LETTERS.findall(names.lower()))
+        return marked, tag in SIDE
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
+    side = tag in SIDE or any(_SIDE_NAME.fullmatch(name) for name in names.split())
+    return marked or side or not BOILERPLATE_WORDS.isdisjoint(_LETTERS.findall(names)), side
 
 
 def page_blocks(source: str) -> list[Block]:
     """Text blocks of a page in order; unclosed and stray tags are tolerated."""
     page, number, at, link = _Page(), 0, 0, False
-    stack = [_Element("", 0, False, False)]
+    stack = [_Element("", 0, False)]
     for match in _TOKEN.finditer(source):
         if match.start() > at:
             piece = source[at : match.start()]
@@ -127,17 +164,12 @@ def page_blocks(source: str) -> list[Block]:
                 stack.pop()
             inside = stack[-1]
             number += 1
-            stack.append(
-                _Element(
-                    tag,
-                    number if tag not in ("p", "li") and not re.fullmatch("h[1-6]", tag) else inside.number,
-                    inside.in_article or tag in ARTICLE,
-                    inside.in_boilerplate or _boilerplate(tag, match[4], inside),
-                )
-            )
+            own = tag not in ("p", "li") and not re.fullmatch("h[1-6]", tag)
+            stack.append(page.open(tag, number if own else inside.number, match[4], inside))
     if at < len(source):
         page.pieces.append(source[at:])
     page.close(stack[-1])
+    page.mark_boilerplate()
     return page.blocks
 
 

@@ -76,6 +76,25 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(frame.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form action=/>{}</form>",
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<main><div class="has-sidebar">{}</div></main>',
+        '<form><div class="social"><section id="comments">{}</section></div></form>',
+        '<div class="has-sidebar">{}<ol class="comment-list"><li><article>Nice post, thanks.</article></ol></div>',
+        '<div class="widget">{}</div><aside><article>Another story, in short.</article></aside>',
+    ],
+)
+def test_an_article_is_kept_in_any_wrapper(wrapper):
+    weights = learn_block_classifier([PAGE])
+    article = """<article class="post category-social"><h1>A title</h1><p>The first part of it.</p>
+<div id="comments"><article>Nice post!</article></div></article>"""
+    page = "<body><nav>Home</nav>" + wrapper.format(article) + "<footer>us</footer></body>"
+    assert main_text(page, weights) == "A title\nThe first part of it."
+
+
 def test_page_without_marks_and_a_very_long_page():
     weights = learn_block_classifier([PAGE])
     long = "<article>" + "<p>A sentence with some words.</p>" * 20_000 + "</article><footer>x</footer>"
