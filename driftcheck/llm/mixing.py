@@ -19,9 +19,11 @@ from driftcheck.sources.staging import stored
 from driftcheck.llm.word_columns import word_count
 from driftcheck.operators.joins import broadcast_if_bounded
 
-# Blocks of one shard of the mix: at least this many, and this many per source.
+# Blocks of one shard of the mix: at least this many, this many per source, and
+# so many that the source with the smallest target gets about SMALLEST_QUOTA of them.
 SHARD_BLOCKS = 10_000
 BLOCKS_PER_SOURCE = 64
+SMALLEST_QUOTA = 100
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int = 3) -> DataFrame:
@@ -64,12 +66,17 @@ def block_quotas(targets: DataFrame) -> DataFrame:
 
     Seats go to the highest quotients target / (2 k + 1).  With S sources,
     rounding each share at a slightly larger and a slightly smaller divisor
-    brackets the result within 2 S seats, so only those are ranked.
+    brackets the result within 2 S seats, so only those are ranked, however many
+    blocks a small source needs to meet its target.
     """
     everything = Window.partitionBy()
     total = F.sum("target").over(everything)
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
     counted = targets.withColumn("_sources", F.count(F.lit(1)).over(everything)).withColumn(
-        "blocks", F.greatest(F.lit(SHARD_BLOCKS), F.col("_sources") * BLOCKS_PER_SOURCE).cast("long")
+        "blocks",
+        F.greatest(
+            F.lit(SHARD_BLOCKS), F.col("_sources") * BLOCKS_PER_SOURCE, F.ceil(SMALLEST_QUOTA * total / smallest)
+        ).cast("long"),
     )
     share = F.when(total > 0, F.col("target") / total).otherwise(0.0)
     shares = counted.withColumn("_share", share)

@@ -62,6 +62,19 @@ def test_quotas_are_sainte_lague_seats(spark):
     assert got == {s: seats[s] for s in targets}
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, "w " * 50_000, "large") for i in range(20)]
+    rows += [(100, "one two three four", "small"), (101, "five", "small"), (102, "w " * 41, "medium")]
+    plan = mix_plan(documents(spark, rows)).collect()
+    taken = Counter()
+    for r in plan:
+        taken[r["source"]] += r["taken"]
+    # By hand: both small sources stop at three times their size.
+    assert (taken["small"], taken["medium"]) == (15, 123)
+    assert taken["large"] == pytest.approx(1_000_046 - 138, abs=1)
+    assert {r["source"] for r in mix_documents(documents(spark, rows)).collect()} == {"large", "small", "medium"}
+
+
 def test_mixed_documents_keep_their_columns(spark):
     frame = documents(spark, mixed_rows())
     mixed = mix_documents(frame)
