@@ -6,6 +6,10 @@ decides whether to advance.  Two passages within a small edit distance fall into
 step again after each edit, so their outputs differ in few places.  Each
 repetition samples some output places and looks documents up by them.  Every hit
 is then verified by exact edit distance.
+
+A short passage has too few words for walks that avoid all edits.  It is cut into
+one piece more than it may have edits, so that one piece is always unchanged, and
+documents are looked up by these pieces.
 """
 
 from __future__ import annotations
@@ -20,13 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftcheck.llm.word_arrays import LOWER_VALUES, mixed, runs_of_words, split_words
+from driftcheck.llm.word_arrays import LOWER_VALUES, Words, mixed, runs_of_words, span_hashes, split_words
 
 # Steps of one walk and the output places that are sampled; a walk of 12 steps
 # passes about 6 words.
 STEPS = 12
 SAMPLED = (0, 3, 6, 9, 11)
 WORDS_PASSED = STEPS / 2
+# Items from this length on are found by walks, shorter ones by their pieces.
+WALKED_WORDS = 40
+# Pairs of a document place and an item that are compared at once, which bounds memory.
+PAIRS_AT_ONCE = 100_000
 # Items compared in one pass over the documents; more items take more passes.
 ITEMS_A_PASS = 20_000
 FILTER_BITS = 16
@@ -76,42 +84,139 @@ def walk(hashes: np.ndarray, starts: np.ndarray, repetition: int, filters: list[
     return starts, key
 
 
+def pairs(keys: np.ndarray, key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of equal values in ``key`` and in the sorted ``keys``, in order of ``key``."""
+    low = np.searchsorted(keys, key, "left")
+    count = np.searchsorted(keys, key, "right") - low
+    total = np.concatenate([[0], np.cumsum(count)])
+    begin = 0
+    while begin < len(key):
+        stop = max(begin + 1, int(np.searchsorted(total, total[begin] + PAIRS_AT_ONCE, "right")) - 1)
+        each = np.repeat(np.arange(begin, stop), count[begin:stop])
+        yield each, low[each] + np.arange(len(each)) + total[begin] - total[each]
+        begin = stop
+
+
+@dataclass
+class Pieces:
+    """All pieces of one length: sorted keys, the items they are from and where they start there."""
+
+    length: int
+    keys: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[tuple[int, int, np.ndarray]]) -> list[Pieces]:
+        """Tables of the pieces (item, offset, words), one for each length."""
+        tables = []
+        for length in sorted({len(words) for _, _, words in parts}):
+            own = [part for part in parts if len(part[2]) == length]
+            keys = np.concatenate([span_hashes(words, length) for _, _, words in own])
+            order = np.argsort(keys, kind="stable")
+            known = np.zeros(1 << FILTER_BITS, dtype=bool)
+            known[_slot(keys)] = True
+            owners, offsets = np.array([part[:2] for part in own]).T
+            tables.append(cls(length, keys[order], owners[order], offsets[order], known))
+        return tables
+
+    def places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where pieces are in a text, with their items and their offsets in them."""
+        key = span_hashes(hashes, self.length)
+        at = np.flatnonzero(self.known[_slot(key)])
+        for each, place in pairs(self.keys, key[at]):
+            yield at[each], self.owners[place], self.offsets[place]
+
+
 @dataclass
 class Passages:
-    """Benchmark items of one pass: their words and the lookup tables of every repetition."""
+    """Benchmark items of one pass: their words, allowed edits and lookup tables.
+
+    ``exact`` has items that are found only unchanged, ``pieces`` other short
+    ones, and ``keys``, ``owners`` and ``filters`` belong to the walks.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
-    offsets: np.ndarray
+    allowed: np.ndarray
+    exact: list[Pieces]
+    pieces: list[Pieces]
     keys: list[np.ndarray]
     owners: list[np.ndarray]
     filters: list[list[np.ndarray]]
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str], repeats: int, min_words: int) -> Passages | None:
+    def of(
+        cls, ids: list[int], texts: list[str], repeats: int, min_words: int, max_edits: float
+    ) -> Passages | None:
         words = []
         for text in texts:
             data = np.frombuffer(text.encode(), dtype=np.uint8)
             words.append(split_words(data, np.array([0, len(data)]), PLAIN_VALUES).hashes)
-        long_enough = [i for i, own in enumerate(words) if len(own) >= max(min_words, STEPS // 2 + 1)]
-        if not long_enough:
+        # Punctuation that stands alone has hash 0; an item needs a word besides.
+        worded = [i for i, own in enumerate(words) if own.any()]
+        if not worded:
             return None
-        words = [words[i] for i in long_enough]
+        words = [words[i] for i in worded]
         length = np.array([len(own) for own in words])
-        flat = np.concatenate([*words, np.zeros(STEPS, dtype=np.uint64)])
-        heads = np.cumsum(length) - length
-        # Each repetition starts its walk elsewhere in the item, so that one edit spoils few of them.
-        shares = (np.arange(repeats) + 0.5) / repeats
-        offsets = np.floor(shares[:, None] * np.maximum(length - WORDS_PASSED - 1, 1)[None, :]).astype(np.int64)
+        allowed = np.where(length < min_words, 0, (max_edits * length).astype(np.int64))
+        exact = [(i, 0, own[own != 0]) for i, own in enumerate(words) if len(own) < min_words]
+        parts = []
+        for i in np.flatnonzero((length >= min_words) & (length < WALKED_WORDS)).tolist():
+            cuts = np.arange(allowed[i] + 2) * length[i] // (allowed[i] + 1)
+            parts += [(i, a, words[i][a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+        walked = np.flatnonzero(length >= max(min_words, WALKED_WORDS))
         keys, owners, filters = [], [], []
-        for repetition in range(repeats):
-            known = [np.zeros(1 << FILTER_BITS, dtype=bool) for _ in SAMPLED]
-            _, key = walk(flat, heads + offsets[repetition], repetition, known, learn=True)
-            order = np.argsort(key, kind="stable")
-            keys.append(key[order])
-            owners.append(order)
-            filters.append(known)
-        return cls(np.array([ids[i] for i in long_enough]), words, offsets, keys, owners, filters)
+        if len(walked):
+            flat = np.concatenate([*(words[i] for i in walked), np.zeros(STEPS, dtype=np.uint64)])
+            heads = np.cumsum(length[walked]) - length[walked]
+            # Each repetition starts its walk elsewhere in the item, so that one edit spoils few of them.
+            shares = (np.arange(repeats) + 0.5) / repeats
+            offsets = np.floor(shares[:, None] * (length[walked] - WORDS_PASSED - 1)[None, :]).astype(np.int64)
+            for repetition in range(repeats):
+                known = [np.zeros(1 << FILTER_BITS, dtype=bool) for _ in SAMPLED]
+                _, key = walk(flat, heads + offsets[repetition], repetition, known, learn=True)
+                order = np.argsort(key, kind="stable")
+                keys.append(key[order])
+                owners.append(walked[order])
+                filters.append(known)
+        ids = np.array([ids[i] for i in worded])
+        return cls(ids, words, allowed, Pieces.of(exact), Pieces.of(parts), keys, owners, filters)
+
+    def alike(self, hashes: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Which items have enough of their words near their place when they start at ``starts``.
+
+        Edits shift a word by at most their number, so no passage within the
+        allowed edits is lost.
+        """
+        each, own = np.unique(items, return_inverse=True)
+        length = np.array([len(self.words[i]) for i in each], dtype=np.int64)
+        table = np.zeros((len(each), length.max(initial=0)), dtype=np.uint64)
+        for row, i in enumerate(each):
+            table[row, : length[row]] = self.words[i]
+        wanted, shifts = table[own], int(self.allowed[each].max(initial=0))
+        column = np.arange(table.shape[1])
+        near = np.zeros(wanted.shape, dtype=bool)
+        for shift in range(-shifts, shifts + 1):
+            near |= hashes[np.clip(starts[:, None] + column + shift, 0, len(hashes) - 1)] == wanted
+        near &= column < length[own][:, None]
+        return near.sum(axis=1) >= length[own] - self.allowed[items]
+
+    def unchanged(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Row, item and end of the first copy of each item that is found only unchanged."""
+        if not self.exact:
+            return
+        plain = np.flatnonzero(words.hashes)
+        bounds = np.searchsorted(plain, words.bounds)
+        for table in self.exact:
+            for at, item, _ in table.places(words.hashes[plain]):
+                row = np.searchsorted(bounds, at, side="right") - 1
+                inside = at + table.length <= bounds[row + 1]
+                at, item, row = at[inside], item[inside], row[inside]
+                first = np.unique(row * len(self.words) + item, return_index=True)[1]
+                end = plain[at[first] + table.length - 1] + 1 - words.bounds[row[first]]
+                yield from zip(row[first].tolist(), item[first].tolist(), end.tolist(), strict=True)
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -138,28 +243,31 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def find_passages(passages: Passages, max_edits: float):
+def find_passages(passages: Passages):
     """Mapper from documents to the benchmark items found in them."""
 
     def candidates(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, items = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+        for table in passages.pieces:
+            for at, item, offset in table.places(hashes):
+                keep = passages.alike(hashes, at - offset, item)
+                starts.append(at[keep])
+                items.append(item[keep])
         padded = np.concatenate([hashes, np.zeros(STEPS, dtype=np.uint64)])
         every = np.arange(len(hashes))
-        starts, items = [], []
         for repetition, keys in enumerate(passages.keys):
             at, key = walk(padded, every, repetition, passages.filters[repetition])
-            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            count = high - low
-            each = np.repeat(np.arange(len(at)), count)
-            place = low[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-            item = passages.owners[repetition][place]
-            starts.append(at[each])
-            items.append(item)
+            for each, place in pairs(keys, key):
+                starts.append(at[each])
+                items.append(passages.owners[repetition][place])
         return np.concatenate(starts), np.concatenate(items)
 
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, int], tuple[int, int]] = {}
             for words in runs_of_words(batch.column("text"), PLAIN_VALUES):
+                for r, i, end in passages.unchanged(words):
+                    found.setdefault((r + words.first_row, i), (0, end))
                 at, item = candidates(words.hashes)
                 row = np.searchsorted(words.bounds, at, side="right") - 1
                 # Hits of one item close together are one candidate stretch.
@@ -169,7 +277,7 @@ def find_passages(passages: Passages, max_edits: float):
                     if (r, i) == reach[:2] and p < reach[2]:
                         continue
                     own = passages.words[i]
-                    allowed = int(max_edits * len(own))
+                    allowed = int(passages.allowed[i])
                     first = max(int(words.bounds[r]), p - len(own) - allowed)
                     stop = min(int(words.bounds[r + 1]), p + 2 * len(own) + allowed)
                     distance, end = edit_distance_within(own, words.hashes[first:stop])
@@ -205,11 +313,13 @@ def contaminated_documents(
     Returns one row per document and item found: doc_id, item_id, edits (words
     inserted, deleted or replaced), end_word (words of the document up to the
     passage's end) and item_words.  Case and ASCII punctuation are ignored.
-    Items of fewer than ``min_words`` words, also NULL and empty ones, are too
-    common to search for.  A NULL text holds nothing.  Repeated rows give repeated results.
+    Items of fewer than ``min_words`` words are found only unedited; NULL items and
+    those without a word are not searched for.  A NULL text holds nothing.
+    Repeated rows give repeated results.
 
-    Exact passages are always found; one with ``max_edits`` edits is found with
-    probability ``recall``.  Benchmark items are sent to the executors
+    Exact passages are always found, and so are edited ones of items of fewer than
+    ``WALKED_WORDS`` words.  A longer one with ``max_edits`` edits is found with at
+    least probability ``recall``.  Benchmark items are sent to the executors
     20,000 at a time, with one pass over the documents for each such block.
     """
     repeats = repetitions(recall, max_edits)
@@ -223,9 +333,9 @@ def contaminated_documents(
     )
     found = documents.sparkSession.createDataFrame([], schema)
     while block := list(islice(rows, ITEMS_A_PASS)):
-        passages = Passages.of([row[0] for row in block], [row[1] for row in block], repeats, min_words)
+        passages = Passages.of([row[0] for row in block], [row[1] for row in block], repeats, min_words, max_edits)
         if passages is not None:
-            found = found.union(texts.mapInArrow(find_passages(passages, max_edits), schema))
+            found = found.union(texts.mapInArrow(find_passages(passages), schema))
     return found
 
 

@@ -168,3 +168,23 @@ def test_benchmark_items_are_found_also_when_edited(spark):
     clean = without_benchmark(documents(spark, rows), benchmark)
     assert {r["doc_id"] for r in clean.collect()} == {997, 998, 999}
     assert contaminated_documents(documents(spark, rows), benchmark.limit(0)).collect() == []
+
+
+def test_short_benchmark_items_are_found(spark):
+    rng = random.Random(7)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=1 + i % 30))) for i in range(30, 300)]
+    rows, planted = [(1, "Paris"), (2, "in paris - france?"), (3, "of France, Paris"), (4, "?")], {(2, 1)}
+    for i, text in items:
+        words = text.split()
+        edits = len(words) // 4 if len(words) >= 8 else 0
+        for k in [0, *rng.sample(range(1, len(words)), edits - 1)] if edits else []:
+            words[k] = "other"
+        rows.append((i, f"a b c {' '.join(words)} d e f"))
+        planted.add((i, i))
+    benchmark = spark.createDataFrame([*items, (1, "Paris, France"), (2, "?"), (3, "")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r for r in contaminated_documents(documents(spark, rows), benchmark).collect()}
+    assert planted <= set(found)
+    # Items of one or two words may also be part of others.
+    assert all(found[pair]["item_words"] <= 2 for pair in set(found) - planted)
+    assert (found[2, 1]["edits"], found[2, 1]["end_word"], found[33, 33]["end_word"]) == (0, 4, 7)
