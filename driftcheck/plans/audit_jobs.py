@@ -141,7 +141,9 @@ def merge_restatements_job(spark: SparkSession, tables_dir: str, state: str | No
     The table and the list of merged deliveries lie in ``state``, by default the
     job's lasting folder for these tables; each delivery is merged at most once.
     """
-    base = state or state_dir(spark, "merge_restatements", tables_dir)
+    base = state or state_dir(
+        spark, "merge_restatements", tables_dir, "allocation_facts", "snapshot_manifest"
+    )
     return merge_restatements(
         _facts(spark, tables_dir),
         read_table(spark, tables_dir, "snapshot_manifest"),

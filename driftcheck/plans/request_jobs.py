@@ -115,4 +115,6 @@ def resume_request_batch_job(spark: SparkSession, tables_dir: str, state: str |
     Results lie in ``state``, by default the job's lasting folder for these tables.
     """
     facts, rules, requests = _inputs(spark, tables_dir)
-    return resume_request_batch(facts, rules, requests, state or state_dir(spark, "request_batch", tables_dir))
+    inputs = "allocation_facts", "threshold_rules", "validation_requests"
+    state = state or state_dir(spark, "request_batch", tables_dir, *inputs)
+    return resume_request_batch(facts, rules, requests, state)

@@ -1,13 +1,15 @@
 """Streaming jobs converge to the batch answers and survive restarts without double counting."""
 
 import os
+import shutil
 
 import pytest
 
 from driftcheck.operators import version_table
 from driftcheck.operators.version_table import merge_latest, read_latest, segments_in_use
-from driftcheck.plans import allocation_checks, audit_jobs, stream_jobs
+from driftcheck.plans import allocation_checks, audit_jobs, request_jobs, stream_jobs
 from driftcheck.sources.schemas import ALLOCATION_FACTS
+from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import read_table
 from driftcheck.streaming import jobs
 from helpers import assert_same_rows, duck_rows, reference_sql
@@ -149,6 +151,26 @@ def test_a_second_run_of_each_job_redoes_nothing(spark, sf0001, tmp_path):
     assert files(state) == stored
 
 
+def test_a_replaced_file_is_read_anew(spark, sf0001, sf001, tmp_path):
+    jobs_of = {f"{name}_job": stream_jobs for name in NAMES}
+    jobs_of |= {"merge_restatements_job": audit_jobs, "resume_request_batch_job": request_jobs}
+    tables = tmp_path / "tables"
+    for source in (sf0001, sf001):
+        shutil.copytree(source, tables, dirs_exist_ok=True)
+        for job, module in jobs_of.items():
+            got = getattr(module, job)(spark, str(tables)).collect()
+            assert_same_rows(got, duck_rows(source, reference_sql(f"plans/{job.removesuffix('_job')}.sql")))
+
+
+def test_a_folder_keeps_its_state_when_files_are_added(spark, delivery_files, tmp_path):
+    root, files = delivery_files
+    folder = str(tmp_path / "allocation_facts.parquet")
+    _stage(root, files, files[:2], folder)
+    before = state_dir(spark, "job", str(tmp_path), "allocation_facts")
+    _stage(root, files, files, folder)
+    assert state_dir(spark, "job", str(tmp_path), "allocation_facts") == before
+
+
 def test_breach_watch_equals_batch_check(spark, sf0001):
     watched = stream_jobs.stream_breach_watch_job(spark, sf0001).collect()
     batch = allocation_checks.threshold_breaches_job(spark, sf0001).collect()
