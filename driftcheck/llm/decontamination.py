@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftcheck.llm.word_arrays import LOWER_VALUES, Words, mixed, runs_of_words, span_hashes, split_words
+from driftcheck.sources.staging import keyed_rows
 
 # Steps of one walk and the output places that are sampled; a walk of 12 steps
 # passes about 6 words.
@@ -340,6 +341,8 @@ def contaminated_documents(
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    found = contaminated_documents(documents, benchmark, **options).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, documents["doc_id"] == F.col("_found"), "left_anti")
+    """``documents`` without those that hold a benchmark item, whether or not they have a doc_id."""
+    rows = keyed_rows(documents, "benchmark_search_rows")
+    texts = rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    found = contaminated_documents(texts, benchmark, **options).select(F.col("doc_id").alias("_found")).distinct()
+    return rows.join(found, F.col("key") == F.col("_found"), "left_anti").select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftcheck.llm.components import connected_components
 from driftcheck.llm.signature_tree import similar_groups
-from driftcheck.sources.staging import stored
+from driftcheck.sources.staging import keyed_rows, stored
 from driftcheck.llm.word_arrays import LOWER_VALUES, Words, mixed, runs_of_words, span_hashes
 
 # Two sets with three quarters of their union in common miss each other in all
@@ -171,8 +171,21 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, percent: int =
 
 
 def first_of_each_class(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that are near copies of one with a smaller doc_id."""
-    dropped = near_duplicate_classes(documents, **options).where("component_id < doc_id").select(
-        F.col("doc_id").alias("_dropped")
+    """``documents`` with one row of each near-duplicate class: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so those without a doc_id and
+    those that share one are compared like all others.  NULL comes last.
+    """
+    rows = keyed_rows(documents, "near_duplicate_rows")
+    texts = rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    classes = near_duplicate_classes(texts, **options).select(F.col("doc_id").alias("_key"), "component_id")
+    doc_id = F.col("row.doc_id")
+    order = F.struct(doc_id.isNull().alias("last"), doc_id.alias("doc_id"), F.col("key").alias("key"))
+    first = (
+        rows.select("key", order.alias("order"))
+        .join(classes, F.col("key") == F.col("_key"))
+        .groupBy("component_id")
+        .agg(F.min("order").alias("first"))
+        .select(F.col("first.key").alias("_first"))
     )
-    return documents.join(dropped, documents["doc_id"] == F.col("_dropped"), "left_anti")
+    return rows.join(first, F.col("key") == F.col("_first"), "left_semi").select("row.*")

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftcheck.sources.tables import new_run_dir, read_table, shared_dir, table_path
 
@@ -21,6 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(df: DataFrame, name: str) -> DataFrame:
+    """Stored rows of ``df`` as columns key, unique to each row, and row, a struct of its columns."""
+    row = F.struct(*[F.col(f"`{column}`") for column in df.columns])
+    return stored(df.select(F.monotonically_increasing_id().alias("key"), row.alias("row")), name)
+
+
 def file_identity(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Length, modification time and row count of a table that is a single file; empty for a folder."""
     context = spark.sparkContext

@@ -83,6 +83,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert got == sorted(map(str, [(1, 2, 1), (1, 2, 1), (None, 2, None), (2, 2, 1)]))
 
 
+def test_rows_without_an_id_of_their_own_are_dropped_too(spark):
+    copies = [(None, "a b c d e f"), (None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f")]
+    others = [(None, "g h i j k l"), (None, "g h i j k l"), (5, "m n o p q r"), (None, None), (None, "")]
+    kept = first_of_each_class(documents(spark, copies + others)).collect()
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in kept) == sorted(
+        [("5", "a b c d e f"), ("None", "g h i j k l"), ("5", "m n o p q r"), ("None", "None"), ("None", "")]
+    )
+    benchmark = spark.createDataFrame([(1, "b c d e")], "item_id long, text string")
+    clean = without_benchmark(documents(spark, copies + others), benchmark).collect()
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in clean) == sorted((str(i), str(t)) for i, t in others)
+
+
 def test_signature_tree_equals_all_pairs():
     rng = np.random.default_rng(3)
     base = [np.unique(rng.integers(0, 1 << 60, rng.integers(1, 300), dtype=np.uint64)) for _ in range(40)]
