@@ -10,16 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftcheck.llm.decontamination import contaminated_documents
 from driftcheck.llm.html_extraction import extract_main_text
 from driftcheck.llm.jaccard_join import near_duplicate_classes
+from driftcheck.llm.language_id import identify_languages
 from driftcheck.llm.mixing import mix_plan
 from driftcheck.llm.quality_rules import judge_documents
 from driftcheck.llm.repeated_passages import remove_repeated_passages
 from driftcheck.llm.sharding import shard_documents
+from driftcheck.llm.token_alignment import align_tokens
 from driftcheck.llm.token_files import read_token_files, write_token_files
-from driftcheck.llm.toxicity import score_toxicity
+from driftcheck.llm.toxicity import held_out, score_toxicity
 from driftcheck.sources.tables import new_run_dir, read_table
 
 
@@ -82,3 +85,27 @@ def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alignment of two tokenizers over all documents, with a digest of each document's groups.
+
+    The tokenizers are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        read_table(spark, tables_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+        render=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    kept_out = held_out(F.col("doc_id"))
+    found = identify_languages(documents, documents.where(~kept_out))
+    return found.select("doc_id", kept_out.alias("held_out"), "lang_pred", "score", "is_foreign")
