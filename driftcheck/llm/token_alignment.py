@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from driftcheck.llm.word_arrays import WHITE, mixed, powers, text_buffers
 from driftcheck.sources.staging import stored
 
 # Bytes of text whose pairs are counted together; one longer text is counted by itself.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
+# Bytes of text that are cut into pieces at a time, which bounds memory.
+CUT_BYTES = 1 << 18
 # Distinct pieces that a Python worker remembers between chunks and tasks.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 # How the byte-level vocabulary's pattern splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -130,7 +133,7 @@ class Aligned:
 
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     count = np.array([len(row) for row in rows], dtype=np.int64)
-    return np.fromiter((number for row in rows for number in row), dtype=np.int64, count=int(count.sum())), count
+    return np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=int(count.sum())), count
 
 
 class PieceAligner:
@@ -142,16 +145,32 @@ class PieceAligner:
             np.array([len(side.tokens.get(i, b"")) for i in range(max(side.tokens) + 1)], dtype=np.int64)
             for side in self.sides
         ]
+        # Every id as text, before another id of its side and at the end of its side of a group.
+        self.names = [
+            np.array([f"{i}{mark}" for mark in marks for i in range(len(own))], dtype=object).reshape(2, -1)
+            for own, marks in zip(self.lengths, (",|", ",;"), strict=True)
+        ]
         self.known = Aligned()
 
+    def _given_back(self, pieces: list[bytes], coded: list[list[list[int]]]) -> np.ndarray:
+        """Which pieces both tokenizers give back byte by byte."""
+        whole = np.ones(len(pieces), dtype=bool)
+        expected = b" ".join([b"", *pieces])
+        sizes = np.array([len(piece) + 1 for piece in pieces])
+        for side, lengths, rows in zip(self.sides, self.lengths, coded, strict=True):
+            ids, count = _flat(rows)
+            token = side.tokens.__getitem__
+            own = np.diff(np.concatenate([[0], np.cumsum(lengths[ids])])[np.concatenate([[0], np.cumsum(count)])])
+            if np.array_equal(own, sizes) and b"".join(map(token, ids.tolist())) == expected:
+                continue
+            whole &= [b"".join(map(token, row)) == b" " + piece for row, piece in zip(rows, pieces, strict=True)]
+        return whole
+
     def align(self, pieces: list[bytes]) -> Aligned:
         """Encode and align distinct pieces, all at once."""
         texts = [piece.decode() for piece in pieces]
         coded = [side.encode(texts) for side in self.sides]
-        whole = np.ones(len(pieces), dtype=bool)
-        for side, rows in zip(self.sides, coded, strict=True):
-            token = side.tokens.__getitem__
-            whole &= [b"".join(map(token, row)) == b" " + piece for row, piece in zip(rows, pieces, strict=True)]
+        whole = self._given_back(pieces, coded)
         for rows in coded:
             for row in np.flatnonzero(~whole).tolist():
                 rows[row] = []
@@ -165,9 +184,21 @@ class PieceAligner:
             whole=whole,
             link_ends=np.searchsorted(link_a, a_stops),
             links=a_ids[link_a] << ID_BITS | b_ids[link_b],
-            groups=_rendered(a_ids, b_ids, a_group, b_group, a_stops + b_stops),
+            groups=self._rendered(a_ids, b_ids, a_group, b_group, a_stops + b_stops),
         )
 
+    def _rendered(
+        self, a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, stops: np.ndarray
+    ) -> list[str]:
+        """Groups of every piece as text: ``a1,a2|b1;a3|b2``."""
+        last = [np.append(group[1:] != group[:-1], True).astype(np.int64)[: len(group)] for group in (a_group, b_group)]
+        words = np.empty(len(a_ids) + len(b_ids), dtype=object)
+        # A token comes after the earlier ones of its side and those of the other side's groups before it.
+        words[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group, side="left")] = self.names[0][last[0], a_ids]
+        words[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, side="right")] = self.names[1][last[1], b_ids]
+        words, stops = words.tolist(), stops.tolist()
+        return ["".join(words[a:b])[:-1] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+
     def add(self, pieces: list[bytes], hashes: np.ndarray) -> None:
         old, new = self.known, self.align(pieces)
         place = np.searchsorted(old.hashes, hashes)
@@ -184,8 +215,6 @@ class PieceAligner:
     def entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Where each piece of a chunk is known, after learning those that are new."""
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known.whole) > REMEMBERED_PIECES:
-            self.known = Aligned()
         at = np.searchsorted(self.known.hashes, distinct)
         new = at == len(self.known.hashes)
         new[~new] = self.known.hashes[at[~new]] != distinct[~new]
@@ -196,22 +225,6 @@ class PieceAligner:
         return self.known.entry[at][which]
 
 
-def _rendered(
-    a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, stops: np.ndarray
-) -> list[str]:
-    """Groups of every piece as text: ``a1,a2|b1;a3|b2``."""
-    ids = np.concatenate([a_ids, b_ids])
-    side = np.repeat([0, 1], [len(a_ids), len(b_ids)])
-    order = np.lexsort((side, np.concatenate([a_group, b_group])))
-    side = side[order]
-    last = np.ones(len(order), dtype=bool)
-    last[:-1] = side[1:] != side[:-1]
-    marks = np.array([",", "|", ",", ";"], dtype=object)[2 * side + last]
-    words = [f"{number}{mark}" for number, mark in zip(ids[order].tolist(), marks.tolist(), strict=True)]
-    stops = stops.tolist()
-    return ["".join(words[a:b])[:-1] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
-
-
 def text_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts that lie end to end in ``data`` before spaces that follow other characters.
 
@@ -257,6 +270,16 @@ ALIGNED = (
 )
 
 
+def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Rows of texts in stretches of about ``size`` bytes; one longer text is a stretch by itself."""
+    row = 0
+    while row < len(offsets) - 1:
+        stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
+        stop = min(max(stop, row + 1), len(offsets) - 1)
+        yield row, stop
+        row = stop
+
+
 def align_chunks(definitions):
     """Mapper from texts to their aligned groups, with the pairs of each chunk beside its first text."""
 
@@ -264,27 +287,37 @@ def align_chunks(definitions):
         aligner = _aligner(*definitions.value)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            data, offsets = text_buffers(batch.column("text"))
-            row = 0
-            while row < len(batch):
-                stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
-                stop = min(max(stop, row + 1), len(batch))
-                own = data[offsets[row] : offsets[stop]]
-                yield _chunk(aligner, batch.column("doc_id")[row:stop], own, offsets[row : stop + 1] - offsets[row], chunk)
-                chunk, row = chunk + 1, stop
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            for row, stop in runs(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), CHUNK_BYTES):
+                own = batch.slice(row, stop - row)
+                yield _chunk(aligner, own.column("doc_id"), own.column("text"), chunk)
+                chunk += 1
 
     return mapper
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All positions of ranges, range by range."""
     before = np.cumsum(counts) - counts
     return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
 
 
-def _chunk(aligner: PieceAligner, doc_ids: pa.Array, data: np.ndarray, offsets: np.ndarray, chunk: int) -> pa.RecordBatch:
-    starts, ends, hashes, bounds = text_pieces(data, offsets)
-    entry = aligner.entries(data, starts, ends, hashes)
+def _chunk(aligner: PieceAligner, doc_ids: pa.Array, texts: pa.Array, chunk: int) -> pa.RecordBatch:
+    data, offsets = text_buffers(texts)
+    if len(aligner.known.whole) > REMEMBERED_PIECES:
+        aligner.known = Aligned()
+    entries, bounds = [np.empty(0, dtype=np.int64)], [np.zeros(1, dtype=np.int64)]
+    for row, stop in runs(offsets, CUT_BYTES):
+        own = data[offsets[row] : offsets[stop]]
+        starts, ends, hashes, firsts = text_pieces(own, offsets[row : stop + 1] - offsets[row])
+        entries.append(aligner.entries(own, starts, ends, hashes))
+        bounds.append(firsts[1:] + bounds[-1][-1])
+    entry, bounds = np.concatenate(entries), np.concatenate(bounds)
     known, rows = aligner.known, len(doc_ids)
     row_of = np.repeat(np.arange(rows), np.diff(bounds))
     # A text that a tokenizer does not give back has no tokens at all.
@@ -293,15 +326,17 @@ def _chunk(aligner: PieceAligner, doc_ids: pa.Array, data: np.ndarray, offsets:
     entry, row_of = entry[~broken[row_of]], row_of[~broken[row_of]]
     bounds = np.searchsorted(row_of, np.arange(rows + 1))
 
-    used, pieces = np.unique(entry, return_inverse=True)
+    present = np.zeros(len(known.whole), dtype=bool)
+    present[entry] = True
+    used, pieces = np.flatnonzero(present), (np.cumsum(present) - 1)[entry]
     count = known.link_ends[used + 1] - known.link_ends[used]
     pairs, piece_links = np.unique(known.links[_spread(known.link_ends[used], count)], return_inverse=True)
     stops = np.cumsum(count)
     # How many of the chunk's texts hold each pair: distinct pieces of a text first, then distinct pairs.
-    held = np.unique(row_of * len(used) + pieces)
+    held = _distinct(row_of * len(used) + pieces)
     text, piece = np.divmod(held, max(len(used), 1))
     in_text = piece_links[_spread(stops[piece] - count[piece], count[piece])]
-    seen = np.unique(np.repeat(text, count[piece]) * len(pairs) + in_text)
+    seen = _distinct(np.repeat(text, count[piece]) * len(pairs) + in_text)
     documents = np.bincount(seen % max(len(pairs), 1), minlength=len(pairs))
 
     def totals(values: np.ndarray) -> np.ndarray:
