@@ -8,6 +8,9 @@ numbered, so the position of every document in the whole stream of ids is known.
 
 from __future__ import annotations
 
+import json
+import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftcheck.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from driftcheck.llm.token_alignment import byte_alphabet
 from driftcheck.llm.word_arrays import BYTE_VALUES, LOWER_VALUES, runs_of_words
 
 # Blocks of one record, and blocks that a task codes side by side.
@@ -30,6 +34,10 @@ REMEMBERED_WORDS = 4_000_000
 RECORDS = "part int, record int, start long, doc_ids array<long>, counts array<int>, payload binary"
 
 
+# How a byte-level vocabulary writes each byte.
+SHOWN = {byte: char for char, byte in byte_alphabet().items()} | {32: " "}
+
+
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
@@ -39,11 +47,20 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs one task per core; threads of the library's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.values = LOWER_VALUES if '"Lowercase"' in definition else BYTE_VALUES
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Whether letters are only put in lower case and split into bytes before the model merges them.
+        content = json.loads(definition)
+        normalizers = (content["normalizer"] or {}).get("normalizers", [])
+        splitters = (content["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.plain_letters = [own["type"] for own in normalizers] == ["NFC", "Replace", "Lowercase"] and [
+            own["type"] for own in splitters
+        ] == ["Split", "ByteLevel"]
         self.forget()
 
     def forget(self) -> None:
@@ -52,9 +69,21 @@ class WordTokenizer:
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each part.  Those of letters alone go straight to the model, which costs a third."""
+        # Python puts a sigma in lower case by its neighbours, and a dotted capital I becomes more than a letter.
+        alone = [self.plain_letters and part.isalpha() and not {"\u03a3", "\u0130"} & set(part) for part in parts]
+        words = " ".join(part for part, own in zip(parts, alone, strict=True) if own).lower()
+        if not unicodedata.is_normalized("NFC", words):
+            alone, words = [False] * len(parts), ""
+        merge = self.tokenizer.model.tokenize
+        straight = ([token.id for token in merge(word)] for word in words.encode().decode("latin-1").translate(SHOWN).split(" "))
+        rest = [part for part, own in zip(parts, alone, strict=True) if not own]
+        others = (coded.ids for coded in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(straight if own else others) for own in alone]
+
     def _add(self, parts: list[bytes], hashes: np.ndarray) -> None:
-        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
-        new = [coded.ids for coded in encoded]
+        new = self._encode_parts([part.decode() for part in parts])
         flat = np.array(list(chain.from_iterable(new)), dtype=np.uint32)
         used = int(self.ends[-1])
         while used + len(flat) > len(self.ids):
