@@ -1,10 +1,11 @@
 """Main text of web pages by a minimum cut over their text blocks.
 
-A page becomes a row of text blocks.  A classifier says how likely each block is
-part of the article; its costs are the capacities from the source and to the
-sink.  Edges between neighbouring blocks, and between blocks of one container,
-make it costly to label them differently.  The minimum cut is the cheapest
-labelling of the page as a whole.
+A page becomes a row of text blocks.  A classifier says from a block's text how
+likely it is part of the article; its costs are the capacities from the source and
+to the sink.  Edges between neighbouring blocks, between blocks of one container,
+and to the article or boilerplate element around a block make it costly to label
+what lies close together differently.  The minimum cut is the cheapest labelling of the
+page as a whole.
 """
 
 from __future__ import annotations
@@ -47,8 +48,14 @@ _SIDE_NAME = re.compile(
     r"(?:[-_]?(?:area|articles|block|container|list|posts|section|stories|thread|wrap|wrapper))?"
 )
 
+# What follows a tag's name, up to its end.  A quote opens a value only right after an equals sign.
+# The repeats never give back what they took, so time grows with the length of the page alone.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)"
+    rf"|<({HIDDEN})(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)"
+    rf"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -174,17 +181,14 @@ def page_blocks(source: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of classifier inputs per block."""
-    article_page = any(block.in_article for block in blocks)
+    """One row of classifier inputs per block, from its text alone, in steps of a twentieth."""
     return np.array(
         [
             (
                 1.0,
-                block.in_article and not block.in_boilerplate,
-                block.in_boilerplate,
-                article_page and (block.in_boilerplate or not block.in_article),
-                min(1.0, block.linked / len(block.text)),
-                min(len(block.text), 400) / 400,
+                round(20 * min(1.0, block.linked / len(block.text))) / 20,
+                round(min(len(block.text), 400) / 20) / 20,
+                round(min(block.text.count(" "), 40) / 2) / 20,
                 block.text[-1] in ".!?:\"'",
                 block.heading,
             )
@@ -193,30 +197,31 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     )
 
 
-def learn_block_classifier(pages: list[str], rounds: int = 300) -> np.ndarray:
-    """Weights of a logistic classifier of blocks, learned from pages that mark their parts.
-
-    Blocks inside an article element are content, those in menus, footers and the
-    like are not; pages without an article element teach nothing.  Every block is
-    shown twice, once without its markup, so that the classifier
-    also learns what article text looks like on pages without such marks.
-    """
-    rows, labels = [np.eye(8)[[0]] + [[0, 1, 0, 0, 0, 1, 1, 0]]], [np.ones(1)]
-    rows.append(np.eye(8)[[0]] + [[0, 0, 1, 1, 1, 0, 0, 0]])
-    labels.append(np.zeros(1))
-    for source in pages:
-        blocks = page_blocks(source)
-        if not any(block.in_article for block in blocks):
-            continue
-        features = block_features(blocks)
-        label = features[:, 1] > 0
-        bare = features.copy()
-        bare[:, 1:4] = 0
-        rows += [features, bare]
-        labels += [label, label]
-    x, y = np.concatenate(rows), np.concatenate(labels).astype(float)
+def surroundings(blocks: list[Block]) -> list[int]:
+    """What the elements around each block say: 1 article, -1 boilerplate, 0 nothing."""
+    article_page = any(block.in_article for block in blocks)
+    return [
+        -1 if block.in_boilerplate or (article_page and not block.in_article) else int(block.in_article) for block in blocks
+    ]
+
+
+def block_examples(source: str) -> np.ndarray:
+    """Inputs and label of every block of a page that marks its article; other pages give none."""
+    blocks = page_blocks(source)
+    if not any(block.in_article for block in blocks):
+        return np.empty((0, 7))
+    return np.column_stack([block_features(blocks), np.array(surroundings(blocks)) > 0])
+
+
+def learn_block_classifier(examples: np.ndarray, times: np.ndarray | None = None, rounds: int = 300) -> np.ndarray:
+    """Weights of a logistic classifier of blocks, from rows of inputs and label that count ``times`` each."""
+    # One long sentence and one short link, so that there is always something to learn from.
+    given = np.array([[1, 0, 1, 1, 1, 0, 1], [1, 1, 0, 0, 0, 0, 0]], dtype=float)
+    x, y = np.split(np.concatenate([given, examples]), [6], axis=1)
+    y = y[:, 0]
+    times = np.concatenate([np.ones(2), np.ones(len(examples)) if times is None else times])
     # Both labels weigh the same, however long the articles are.
-    weight = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    weight = times * np.where(y > 0, 0.5 / times[y > 0].sum(), 0.5 / times[y == 0].sum())
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         probability = 1 / (1 + np.exp(-x @ weights))
@@ -231,11 +236,15 @@ def learn_block_classifier(pages: list[str], rounds: int = 300) -> np.ndarray:
 
 # Cost of labelling two neighbouring blocks, or two of one container, differently.
 NEIGHBOUR, SAME_CONTAINER = 0.3, 1.5
+# Highest cost of going against a block's text, and cost of going against the element around it.
+# The latter outweighs the text and all other edges of a block.
+TEXT, SURROUNDING = 2.0, 6.0
 
 
-def content_side(scores: list[float], containers: list[int]) -> list[bool]:
+def content_side(scores: list[float], containers: list[int], around: list[int] | None = None) -> list[bool]:
     """Label blocks by the minimum cut; True is content.
 
+    ``around`` ties a block to an article (1) or to boilerplate (-1), whose labels are given.
     ``scores`` are log-odds of being content.  A block's cost is paid for going
     against its score.  Flow is pushed along shortest paths until none is left
     (Dinic's method); what the source still reaches is content.
@@ -256,9 +265,11 @@ def content_side(scores: list[float], containers: list[int]) -> list[bool]:
         if container in last:
             connect(last[container], i, SAME_CONTAINER)
         last[container] = i
-    # Only the difference of a block's two terminal capacities matters.
-    supply = [max(0.0, score) for score in scores]
-    demand = [max(0.0, -score) for score in scores]
+    # Only the difference of a block's two terminal capacities matters.  An edge to something
+    # with a given label is such a capacity.
+    ties = [score + SURROUNDING * tie for score, tie in zip(scores, around or [0] * count, strict=True)]
+    supply = [max(0.0, score) for score in ties]
+    demand = [max(0.0, -score) for score in ties]
     while True:
         level = [0 if units > 1e-12 else -1 for units in supply]
         queue = [i for i in range(count) if level[i] == 0]
@@ -302,8 +313,8 @@ def main_text(source: str | None, weights: np.ndarray) -> str:
     blocks = page_blocks(source) if source else []
     if not blocks:
         return ""
-    scores = np.clip(block_features(blocks) @ weights, -20, 20).tolist()
-    content = content_side(scores, [block.container for block in blocks])
+    scores = np.clip(block_features(blocks) @ weights, -TEXT, TEXT).tolist()
+    content = content_side(scores, [block.container for block in blocks], surroundings(blocks))
     return "\n".join(block.text for block, keep in zip(blocks, content, strict=True) if keep)
 
 
@@ -312,12 +323,23 @@ def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
 
     White space inside a block becomes one space, and blocks are joined by line
     breaks.  A NULL, empty or text-less page has an empty text.  The block
-    classifier is learned from ``training_pages`` pages, chosen by a hash.
+    classifier is learned from ``training_pages`` different pages, chosen by a hash.
     """
-    sample = (
-        pages.where("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(training_pages)
+    marks = pages.where("html is not null").select(F.xxhash64("html").alias("mark")).distinct()
+    last = marks.orderBy("mark").limit(training_pages).agg(F.max("mark")).first()[0]
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source in batch.column("html"):
+                yield pa.record_batch([pa.array(list(block_examples(source.as_py())), pa.list_(pa.float64()))], names=["row"])
+
+    # Pages stay where they are: only the distinct rows of inputs come back, which are few.
+    chosen = F.xxhash64("html") <= F.lit(last).cast("long")
+    sample = pages.where(F.col("html").isNotNull() & chosen).select("html")
+    rows = sample.mapInArrow(examples, "row array<double>").groupBy("row").count().orderBy("row").collect()
+    weights = learn_block_classifier(
+        np.array([row["row"] for row in rows]).reshape(-1, 7), np.array([row["count"] for row in rows], dtype=float)
     )
-    weights = learn_block_classifier([row[0] for row in sample.collect()])
 
     def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,13 +2,22 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 
 from driftcheck.llm import recurrent_model
-from driftcheck.llm.html_extraction import content_side, extract_main_text, learn_block_classifier, main_text
+from driftcheck.llm.html_extraction import (
+    block_examples,
+    block_features,
+    content_side,
+    extract_main_text,
+    learn_block_classifier,
+    main_text,
+    page_blocks,
+)
 from driftcheck.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from driftcheck.llm.token_files import read_token_files, write_token_files
 from driftcheck.llm.toxicity import score_toxicity
@@ -88,7 +97,7 @@ def test_main_text_of_pages(spark):
     ],
 )
 def test_an_article_is_kept_in_any_wrapper(wrapper):
-    weights = learn_block_classifier([PAGE])
+    weights = learn_block_classifier(block_examples(PAGE))
     article = """<article class="post category-social"><h1>A title</h1><p>The first part of it.</p>
 <div id="comments"><article>Nice post!</article></div></article>"""
     page = "<body><nav>Home</nav>" + wrapper.format(article) + "<footer>us</footer></body>"
@@ -96,11 +105,44 @@ def test_an_article_is_kept_in_any_wrapper(wrapper):
 
 
 def test_page_without_marks_and_a_very_long_page():
-    weights = learn_block_classifier([PAGE])
+    weights = learn_block_classifier(block_examples(PAGE))
     long = "<article>" + "<p>A sentence with some words.</p>" * 20_000 + "</article><footer>x</footer>"
     assert main_text(long, weights).count("\n") == 19_999
 
 
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ("<p title=Bob's>Hello world, this isn't lost.</p>", "Hello world, this isn't lost."),
+        ("<p title=Bob's>No quote follows.</p>", "No quote follows."),
+        ('<p>Before <img alt="5" screen"> after.</p>', "Before after."),
+        ('<p>One.</p><p class="x>Two.</p><p>Three.</p>', "One.\nTwo.\nThree."),
+        ('<p>One.</p><script type="a>b">var x = "</p>";</script ><p>Two.</p>', "One.\nTwo."),
+        ('<p data-x="a > b" hidden = \'c > d\'>One.</p>', "One."),
+    ],
+)
+def test_text_survives_stray_quotes(body, text):
+    weights = learn_block_classifier(block_examples(PAGE))
+    assert main_text(f"<nav>Home</nav><article>{body}</article>", weights) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href=", '<a b="', "<a b='x ", "<! ", "</ ", "<script ", "<!--", "<script>", '<p a="x>'])
+def test_time_grows_with_page_length_alone(piece):
+    started = time.process_time()
+    page_blocks(piece * 200_000)
+    assert time.process_time() - started < 10
+
+
+def test_cut_overrules_the_classifier():
+    """Text with the looks of boilerplate stays beside other content, also on a page without marks."""
+    weights = learn_block_classifier(block_examples(PAGE))
+    sentence = "<p>This paragraph is long enough to look like the text of an article, and it ends as one.</p>"
+    page = f"<div>{sentence * 3}<p>Short bit</p>{sentence * 3}</div>"
+    alone = block_features(page_blocks(page)) @ weights
+    assert alone[3] < 0 < alone[2]
+    assert "Short bit" in main_text(page, weights).split("\n")
+
+
 def test_cut_is_the_cheapest_labelling():
     from itertools import product
 
