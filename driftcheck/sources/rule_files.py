@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftcheck.functions.change import THRESHOLD_TYPE
+from driftcheck.functions.periods import period_start_date
 from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.rule_audits import RULE_KEY
 
@@ -161,3 +162,38 @@ def rule_version_diff(lines: DataFrame) -> DataFrame:
         "from_file", "to_file", *RULE_KEY, "old_threshold", "new_threshold", change.alias("change")
     ).where(F.col("change").isNotNull())
 
+
+
+def dated_rule_files(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``from_date`` of every rule file whose name ends in a valid date and ``.tsv``."""
+    date = F.try_to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.tsv\z", 1), "yyyy-MM-dd")
+    return lines.select("file_name").distinct().withColumn("from_date", date).where("from_date is not null")
+
+
+def effective_values(lines: DataFrame) -> DataFrame:
+    """The value of every rule key in each file: its largest non-NULL threshold, NULL if it has none."""
+    return parse_rule_lines(lines).groupBy("file_name", *RULE_KEY).agg(F.max("threshold").alias("threshold"))
+
+
+def newest_rules(lines: DataFrame) -> DataFrame:
+    """Rules of the file with the latest date; of several, the one last by name."""
+    newest = dated_rule_files(lines).orderBy(F.desc("from_date"), F.desc("file_name")).limit(1).select("file_name")
+    return effective_values(lines).join(F.broadcast(newest), "file_name", "left_semi").drop("file_name")
+
+
+def rules_in_force(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rules that hold for each period: those of the latest file dated on or before its first day.
+
+    A file replaces all earlier ones, also for keys that it lacks.  Periods before
+    the first file have no rows.  ``periods`` has the column period, without repeats.
+    """
+    # Periods and rule files are few; in the order of their dates, each period takes the last file before it.
+    dates = periods.select("period", period_start_date("period").alias("on"), F.lit(None).cast("string").alias("file_name"))
+    files = dated_rule_files(lines).select(F.lit(None).cast("string").alias("period"), F.col("from_date").alias("on"), "file_name")
+    order = Window.orderBy("on", F.col("file_name").asc_nulls_last())
+    latest = F.last("file_name", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    found = dates.unionByName(files).withColumn("source_file", latest).where("period is not null and source_file is not null")
+    values = effective_values(lines).withColumnRenamed("file_name", "source_file")
+    return values.join(broadcast_if_bounded(found.select("period", "source_file")), "source_file").select(
+        "period", *RULE_KEY, "threshold", "source_file"
+    )

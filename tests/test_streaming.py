@@ -156,7 +156,10 @@ def test_a_replaced_file_is_read_anew(spark, sf0001, sf001, tmp_path):
     jobs_of |= {"merge_restatements_job": audit_jobs, "resume_request_batch_job": request_jobs}
     tables = tmp_path / "tables"
     for source in (sf0001, sf001):
-        shutil.copytree(source, tables, dirs_exist_ok=True)
+        # Contents only: the tables may be read-only.
+        tables.mkdir(exist_ok=True)
+        for file in Path(source).glob("*.parquet"):
+            shutil.copyfile(file, tables / file.name)
         for job, module in jobs_of.items():
             got = getattr(module, job)(spark, str(tables)).collect()
             assert_same_rows(got, duck_rows(source, reference_sql(f"plans/{job.removesuffix('_job')}.sql")))
