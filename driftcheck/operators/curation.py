@@ -9,8 +9,15 @@ from the larger ``delivery_id``.  Rows equal in ``row_id`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+from driftcheck.operators.joins import broadcast_if_bounded
+from driftcheck.sources.sinks import write_partitioned
 
 VERSION_ORDER = ("loaded_at", "delivery_id")
 
@@ -43,8 +50,6 @@ def write_curated(curated: DataFrame, path: str, sizes: DataFrame | None = None)
     stored rows, read under the curated schema so partition values stay
     strings.
     """
-    from driftcheck.sources.sinks import write_partitioned
-
     if sizes is None:
         sizes = curated.groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
     write_partitioned(curated, path, ["dataset", "period"], sizes, spread_key="row_id")
@@ -52,15 +57,34 @@ def write_curated(curated: DataFrame, path: str, sizes: DataFrame | None = None)
     return stored.select(*curated.columns)
 
 
-def _stored(spark, path: str, schema: str):
-    from pyspark.sql.utils import AnalysisException
+def newest_rows(files: DataFrame, key: str = "row_id") -> DataFrame:
+    """``latest_versions`` of a DataFrame that reads Parquet files.
+
+    The latest version is found from the narrow version columns and the row's place in its
+    file.  Whole rows are then only matched with those places, so wide columns such as memo text
+    are shuffled once and never sorted or aggregated.
+    """
+    placed = files.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+    latest = F.max(F.struct(*VERSION_ORDER, "_file", "_at")).alias("_latest")
+    places = placed.groupBy(key).agg(latest).select("_latest._file", "_latest._at")
+    return placed.join(places.hint("shuffle_hash"), ["_file", "_at"], "left_semi").select(*files.columns)
+
+
+def add_versions(rows: DataFrame, table_path: str, part: int) -> None:
+    """Store rows in their own folder of a table of versions; the same ``part`` replaces its folder only."""
+    rows.write.mode("overwrite").parquet(os.path.join(table_path, f"part={part}"))
 
+
+def read_latest(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The newest version of every row in a table of versions; empty before anything is stored.
+
+    The order in which versions were stored does not matter, and neither do repeats.
+    """
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
+        files = spark.read.schema(schema).parquet(table_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return newest_rows(files).select(*schema.names)
 
 
 def merge_restatements(
@@ -75,17 +99,19 @@ def merge_restatements(
     ``partial`` deliveries.  Every ``replacement`` delivery not yet listed
     in the ledger at ``ledger_path`` is then merged: a version replaces the
     stored one when it is newer (later ``loaded_at``, then larger
-    ``delivery_id``), and a new ``row_id`` is inserted.  Because the newest
-    version always wins, merging pending replacements together gives the
-    same table as merging them one by one in delivery order, and merging a
-    delivery again changes nothing.  Merged delivery ids are appended to
-    the ledger after their rows are stored.
-    """
-    from driftcheck.operators.joins import broadcast_if_bounded
-    from driftcheck.operators.version_table import merge_latest, read_latest
+    ``delivery_id``), and a new ``row_id`` is inserted.
 
+    Each delivery's rows lie in a folder of their own, and reading the table picks the
+    newest version of each row.  So merging replacements together gives the same
+    table as merging them in delivery order, and a merge that stopped midway is
+    simply run again: it replaces the folders it left.  Merged delivery ids are
+    appended to the ledger after their rows are stored.
+    """
     spark = facts.sparkSession
-    ledger = _stored(spark, ledger_path, "delivery_id bigint, status string")
+    try:
+        ledger = spark.read.schema("delivery_id bigint, status string").parquet(ledger_path)
+    except AnalysisException:
+        ledger = spark.createDataFrame([], "delivery_id bigint, status string")
     known = manifest.select("delivery_id", "status").join(ledger.select("delivery_id"), "delivery_id", "left_anti")
     base = known.where(F.col("status").isin("complete", "partial"))
     replacements = known.where(F.col("status") == "replacement")
@@ -96,7 +122,10 @@ def merge_restatements(
             # large share of all rows from landing in one shuffle partition.
             ids = broadcast_if_bounded(pending.select("delivery_id"))
             rows = facts.join(ids, "delivery_id", "left_semi").select(*facts.columns)
-            merge_latest(rows, table_path)
+            sizes = rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
+            write_partitioned(
+                rows, table_path, ["delivery_id"], sizes, spread_key="row_id", options={"partitionOverwriteMode": "dynamic"}
+            )
             pending.write.mode("append").parquet(ledger_path)
         pending.unpersist()
     return read_latest(spark, table_path, facts.schema)

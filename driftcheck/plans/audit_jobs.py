@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftcheck.operators import audits, rule_audits
-from driftcheck.operators.curation import latest_versions, merge_restatements, write_curated
+from driftcheck.operators.curation import merge_restatements, newest_rows, write_curated
 from driftcheck.sources import rule_files
 from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import read_table
@@ -97,7 +97,7 @@ def curate_allocation_snapshot_job(spark: SparkSession, tables_dir: str, state:
     facts = _facts(spark, tables_dir)
     # Raw row counts per snapshot bound the curated ones and cost one narrow pass.
     sizes = facts.groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
-    return write_curated(latest_versions(facts), state or state_dir(spark, "curated_allocation", tables_dir), sizes)
+    return write_curated(newest_rows(facts), state or state_dir(spark, "curated_allocation", tables_dir), sizes)
 
 
 def rule_hygiene_job(spark: SparkSession, tables_dir: str) -> DataFrame:

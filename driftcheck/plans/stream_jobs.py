@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftcheck.operators.version_table import read_latest
+from driftcheck.operators.curation import read_latest
 from driftcheck.plans.allocation_checks import ALLOCATION_CHECK
 from driftcheck.sources.schemas import ALLOCATION_FACTS
 from driftcheck.sources.staging import state_dir

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from driftcheck.functions.change import exact_double_sum
 from driftcheck.functions.periods import MICROS_PER_DAY, is_well_formed, micros, period_end_micros
 from driftcheck.operators.compare import match_sides
-from driftcheck.operators.version_table import merge_latest
+from driftcheck.operators.curation import add_versions, latest_versions
 from driftcheck.plans.check import breaches_from_totals
 from driftcheck.sources.schemas import TABLES
 from driftcheck.spec import CheckSpec
@@ -121,10 +121,13 @@ def stream_usage_once(stream: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def stream_snapshot_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Keep the curated snapshot table current: upsert every delivery by ``row_id``."""
+    """Keep the curated snapshot table current: upsert every delivery by ``row_id``.
+
+    Every micro-batch has a folder of its own, which a replay replaces.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table_path)
+        add_versions(latest_versions(batch), table_path, batch_id)
 
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 

@@ -2,11 +2,11 @@
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 
-from driftcheck.operators import version_table
-from driftcheck.operators.version_table import merge_latest, read_latest, segments_in_use
+from driftcheck.operators.curation import add_versions, merge_restatements, read_latest
 from driftcheck.plans import allocation_checks, audit_jobs, request_jobs, stream_jobs
 from driftcheck.sources.schemas import ALLOCATION_FACTS
 from driftcheck.sources.staging import state_dir
@@ -96,41 +96,23 @@ def test_older_version_never_overwrites_newer(spark, tmp_path):
         )
 
     table = str(tmp_path / "table")
-    merge_latest(frame(newer), table)
-    for _ in range(9):
-        merge_latest(frame(older), table)
+    add_versions(frame(newer), table, 0)
+    for part in range(1, 4):
+        add_versions(frame(older), table, part)
     rows = read_latest(spark, table, ALLOCATION_FACTS).collect()
     assert [(r["row_id"], r["memo"]) for r in rows] == [(1, "new")]
-    # Eight small segments became one, and two came after it.
-    assert sorted(tier for _, tier in segments_in_use(spark, table)[1]) == [0, 0, 1]
 
 
-def test_a_merge_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
-    # Made-up rows for the test.
-    schema = "row_id bigint, loaded_at int, delivery_id bigint, memo string"
-    table = str(tmp_path / "table")
-    first = spark.createDataFrame([(i, 1, 1, "old") for i in range(20)], schema)
-    second = spark.createDataFrame([(i, 2, 2, "new") for i in range(10, 30)], schema)
-    merge_latest(first, table)
-
-    def fail(*args):
-        raise OSError("the log cannot be written")
-
-    monkeypatch.setattr(version_table, "_log_path", lambda path: fail() if fail.armed else os.path.join(path, "log"))
-    fail.armed = False
-    log_path, calls = version_table._log_path, []
-
-    def second_call_fails(path):
-        calls.append(path)
-        return fail() if len(calls) == 2 else log_path(path)
-
-    monkeypatch.setattr(version_table, "_log_path", second_call_fails)
-    with pytest.raises(OSError):
-        merge_latest(second, table)
-    assert {tuple(r) for r in read_latest(spark, table, first.schema).collect()} == {tuple(r) for r in first.collect()}
-    merge_latest(second, table)
-    memos = {r["row_id"]: r["memo"] for r in read_latest(spark, table, first.schema).collect()}
-    assert memos == {i: "old" if i < 10 else "new" for i in range(30)}
+def test_a_merge_that_stops_midway_loses_nothing(spark, odd, tmp_path):
+    facts, manifest = read_table(spark, odd, "allocation_facts"), read_table(spark, odd, "snapshot_manifest")
+    table, ledger = tmp_path / "table", tmp_path / "ledger"
+    want = sorted(map(str, merge_restatements(facts, manifest, str(table), str(ledger)).collect()))
+    # As if the run had stopped while it stored rows: a delivery is incomplete and none is in the ledger.
+    folder = max(table.glob("delivery_id=*"), key=lambda path: sum(file.stat().st_size for file in path.iterdir()))
+    shutil.copytree(max(table.glob("delivery_id=*")), folder, dirs_exist_ok=True)
+    shutil.move(ledger, tmp_path / "lost")
+    assert sorted(map(str, merge_restatements(facts, manifest, str(table), str(ledger)).collect())) == want
+    assert sorted(spark.read.parquet(str(ledger)).collect()) == sorted(spark.read.parquet(str(tmp_path / "lost")).collect())
 
 
 def test_a_second_run_of_each_job_redoes_nothing(spark, sf0001, tmp_path):
