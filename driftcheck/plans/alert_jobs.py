@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from driftcheck.functions.periods import is_well_formed
-from driftcheck.operators import deliveries, monthly_alerts
+from driftcheck.operators import deliveries, monthly_alerts, postings
 from driftcheck.sources import rule_files
+from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import new_run_dir, read_table
 
 
@@ -80,3 +81,22 @@ def breach_alert_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_volume_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What units and what cost per unit explain of each group's monthly change."""
     return monthly_alerts.rate_volume_split(_facts(spark, tables_dir))
+
+
+def restatement_journal_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the journal of amounts by the month they arrived in, and return it.
+
+    It lies in ``output``, by default the job's lasting folder for these tables, with one
+    folder per posting month.  A rerun replaces each month by itself, so nothing is added twice, and
+    rows loaded later only add months or entries of their own month.
+    """
+    path = output or state_dir(spark, "restatement_journal", tables_dir, "allocation_facts")
+    journal = postings.restatement_journal(_facts(spark, tables_dir))
+    months = journal.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("posting_month")
+    months.parquet(path)
+    return spark.read.schema(journal.schema).parquet(path).select(*journal.columns)
+
+
+def shared_cost_chargeback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute cost of every team with its share of the cost that no team owns."""
+    return postings.shared_cost_chargeback(read_table(spark, tables_dir, "compute_usage"))

@@ -2,6 +2,8 @@
 
 import pytest
 
+from driftcheck.operators.deliveries import snapshot_maturity
+from driftcheck.operators.postings import shared_cost_chargeback
 from driftcheck.plans import alert_jobs
 from helpers import assert_same_rows, duck_rows, reference_sql
 
@@ -15,6 +17,8 @@ NAMES = [
     "thresholds_from_verdicts",
     "breach_alert_dedup",
     "rate_volume_split",
+    "restatement_journal",
+    "shared_cost_chargeback",
 ]
 
 
@@ -26,3 +30,25 @@ def test_matches_reference_sql(spark, request, which, name):
     want = duck_rows(tables, reference_sql(f"plans/{name}.sql"))
     assert want
     assert_same_rows(got, want)
+
+
+def test_every_cent_is_charged_once(spark):
+    # Made-up usage: a shared cost of 1.00 over three equal teams, a fleet without teams, a credit.
+    rows = [
+        (1, "m", "f", ("a",), "2.00"), (2, "m", "f", ("b",), "2.00"), (3, "m", "f", ("c",), "2.00"), (4, "m", "f", None, "1.00"),
+        (4, "m", "f", None, "1.00"), (5, "m", "g", (None,), "3.00"), (6, "m", "h", ("a",), "-5.00"), (7, "m", "h", ("b",), "1.00"),
+        (8, "m", "h", None, "-0.50"),
+    ]
+    raw = spark.createDataFrame(rows, "usage_id long, period string, fleet string, owner struct<team: string>, cost string")
+    got = {(r["fleet"], r["team"]): str(r["shared_cost"]) for r in shared_cost_chargeback(raw.withColumn("cost", raw.cost.cast("decimal(18,2)"))).collect()}
+    assert got == {("f", "a"): "0.34", ("f", "b"): "0.33", ("f", "c"): "0.33", ("g", None): "3.00", ("h", "a"): "0.00", ("h", "b"): "-0.50"}
+
+
+def test_maturity_follows_each_delivery(spark):
+    # Made-up deliveries of one snapshot: two rows, a restatement with a late row, and an outdated version that comes last.
+    manifest = spark.createDataFrame([(1, "d", "p", 1), (2, "d", "p", 2), (3, "d", "p", 3)], "delivery_id long, dataset string, period string, delivered_at int")
+    rows = [(1, 10, 1, "5"), (1, 10, 1, "5"), (2, 10, 1, "7"), (1, 20, 2, "6"), (3, 20, 2, None), (2, 5, 3, "100")]
+    raw = spark.createDataFrame(rows, "row_id long, loaded_at int, delivery_id long, amount string")
+    facts = raw.withColumn("amount", raw.amount.cast("decimal(18,2)"))
+    got = sorted((r["delivery_id"], r["known_rows"], float(r["known_amount"])) for r in snapshot_maturity(facts, manifest).collect())
+    assert got == [(1, 2, 12.0), (2, 3, 13.0), (3, 3, 13.0)]
