@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType
 
 PERCENT_TYPE = "decimal(22,2)"
 THRESHOLD_TYPE = "decimal(22,2)"
@@ -91,10 +91,6 @@ def delta(current: Column | str, previous: Column | str) -> Column:
     return F.coalesce(_col(current), F.lit(0)) - F.coalesce(_col(previous), F.lit(0))
 
 
-def is_decimal_like(data_type) -> bool:
-    return isinstance(data_type, DecimalType)
-
-
 def exact_double_sum(column: Column | str) -> Column:
     """Sum of a floating-point column that does not depend on the order of addition.
 

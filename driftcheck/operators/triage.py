@@ -20,7 +20,7 @@ from driftcheck.functions.change import exact_percent_change
 from driftcheck.functions.periods import is_well_formed, label_of, month_index
 
 CATEGORICAL = ["dataset", "metric", "dataset_metric"]
-NUMERIC = ["log_current", "log_previous", "abs_pct", "no_current", "no_previous"]
+NUMERIC = ["log_current", "log_previous", "log_pct", "no_current", "no_previous"]
 
 
 def group_month_totals(facts: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def alert_features(reviews: DataFrame, facts: DataFrame) -> DataFrame:
         F.concat_ws("|", "dataset", "metric").alias("dataset_metric"),
         F.log1p(F.abs(F.coalesce(c, F.lit(0)).cast("double"))).alias("log_current"),
         F.log1p(F.abs(F.coalesce(p, F.lit(0)).cast("double"))).alias("log_previous"),
-        F.least(F.abs(F.coalesce(pct, F.lit(0.0))), F.lit(1000.0)).alias("abs_pct"),
+        F.log1p(F.abs(F.coalesce(pct, F.lit(0.0)))).alias("log_pct"),
         c.isNull().cast("double").alias("no_current"),
         p.isNull().cast("double").alias("no_previous"),
     )

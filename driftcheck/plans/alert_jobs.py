@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftcheck.functions.periods import is_well_formed
 from driftcheck.operators import deliveries, monthly_alerts, postings
+from driftcheck.operators.curation import newest_rows
+from driftcheck.operators.release import release_outcomes
 from driftcheck.sources import rule_files
 from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import new_run_dir, read_table
@@ -100,3 +103,20 @@ def restatement_journal_job(spark: SparkSession, tables_dir: str, output: str |
 def shared_cost_chargeback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute cost of every team with its share of the cost that no team owns."""
     return postings.shared_cost_chargeback(read_table(spark, tables_dir, "compute_usage"))
+
+
+def release_checked_rows_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the current rows by release outcome, and return how many rows and what amount each has.
+
+    ``output``, by default the job's lasting folder for these tables, gets a folder per outcome:
+    ``outcome=released`` holds the released rows unchanged, the others the held ones.  A rerun replaces them all.
+    """
+    path = output or state_dir(spark, "release_checked_rows", tables_dir, "allocation_facts")
+    facts, manifest = _facts(spark, tables_dir), read_table(spark, tables_dir, "snapshot_manifest")
+    ledger = alert_review_ledger_job(spark, tables_dir)
+    outcomes = release_outcomes(newest_rows(facts), facts, manifest, ledger)
+    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(outcomes.schema).parquet(path)
+    return stored.groupBy("dataset", "period", "outcome").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+    )

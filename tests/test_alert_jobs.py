@@ -19,6 +19,7 @@ NAMES = [
     "rate_volume_split",
     "restatement_journal",
     "shared_cost_chargeback",
+    "release_checked_rows",
 ]
 
 
