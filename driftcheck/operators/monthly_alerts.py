@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from driftcheck.functions.change import THRESHOLD_TYPE, exact_percent_change
 from driftcheck.functions.periods import is_well_formed, label_of, month_index
-from driftcheck.operators.curation import version_key
+from driftcheck.operators.audits import normalized_country
+from driftcheck.operators.curation import VERSION_ORDER, version_key
 from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.rule_audits import owners_frame
 
@@ -32,11 +33,11 @@ def owned_rows(facts: DataFrame, *more: str) -> DataFrame:
     return rows.select(*more, "dataset", month_index("period").alias("idx"), *GROUP, *METRICS)
 
 
-def paired_months(rows: DataFrame, *more: str) -> DataFrame:
+def paired_months(rows: DataFrame, *more: str, months: DataFrame | None = None) -> DataFrame:
     """Sums of each group in a month and in the month before, for every month that is checked.
 
     ``more`` names further key columns, such as the state of the table that a row is
-    taken from.  Returns the keys, ``idx``, the group, ``<metric>_current``, ``<metric>_previous``,
+    taken from; ``months`` (dataset, idx) sets which months to check instead.  Returns the keys, ``idx``, the group, ``<metric>_current``, ``<metric>_previous``,
     ``current_rows`` and ``previous_rows``.  NULL is one value of a group here.
     """
     keys = [*more, "dataset"]
@@ -53,6 +54,8 @@ def paired_months(rows: DataFrame, *more: str) -> DataFrame:
         F.coalesce(side(1, "rows"), F.lit(0)).alias("previous_rows"),
     )
     # A row per dataset and month, which adaptive execution broadcasts once it is measured.
+    if months is not None:
+        return paired.join(months, ["dataset", "idx"], "left_semi")
     checked = paired.groupBy(*keys, "idx").agg(F.sum("current_rows").alias("c"), F.sum("previous_rows").alias("p"))
     return paired.join(checked.where("c > 0 and p > 0").select(*keys, "idx"), [*keys, "idx"], "left_semi")
 
@@ -225,6 +228,73 @@ def restated_verdicts(facts: DataFrame, manifest: DataFrame, rules: DataFrame) -
     )
 
 
+def breach_data_defects(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """For every breaching group, which repair of the stored rows makes its alert go away.
+
+    Repairs: ``repeats`` counts copies of a row once, ``versions`` keeps the latest version of each row,
+    ``spelling`` puts country codes in their normal form, ``all`` does the last two.  A repair clears an alert when
+    the group no longer breaches or has no rows left; under the last two, the group with the normal code is meant.
+    """
+    # Copies collapse into one row with their number; memo texts take no part.
+    values = F.struct("dataset", "period", *GROUP, *METRICS)
+    versions = facts.groupBy("row_id", "delivery_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.max(values).alias("row"), F.count(F.lit(1)).alias("copies")
+    )
+    newest = F.row_number().over(Window.partitionBy("row_id").orderBy(*[F.desc(c) for c in VERSION_ORDER])) == 1
+    normal = normalized_country(F.col("row.country"))
+    latest = F.col("newest").cast("long")
+    states = [
+        ("stored", F.col("row.country"), F.col("copies")),
+        ("repeats", F.col("row.country"), F.lit(1)),
+        ("versions", F.col("row.country"), latest),
+        ("spelling", normal, F.col("copies")),
+        ("all", normal, latest),
+    ]
+    repaired = F.array(
+        *[F.struct(F.lit(n).alias("state"), c.alias("country"), t.cast("long").alias("times")) for n, c, t in states]
+    )
+    rows = (
+        versions.withColumn("newest", newest)
+        .select("row", F.inline(repaired))
+        .where("times > 0")
+        .select(
+            "state",
+            "row.dataset",
+            "row.period",
+            "country",
+            "row.site",
+            *[(F.col(f"row.{m}") * F.col("times")).cast("decimal(28,2)").alias(m) for m in METRICS],
+        )
+    )
+    months = paired_months(owned_rows(facts)).select("dataset", "idx").distinct()
+    changes = metric_changes(paired_months(owned_rows(rows, "state"), "state", months=months), "state")
+    breaching = with_threshold(changes, owner_limits(rules)).where(exceeds())
+    flags = [F.max(F.col("state") == name).alias(name) for name, *_ in states]
+    groups = breaching.groupBy("dataset", "idx", *GROUP).agg(*flags)
+    spelled = groups.select(
+        *[F.col(name).alias(f"n_{name}") for name in ("dataset", "idx", *GROUP)], F.col("spelling").alias("s"), F.col("all").alias("a")
+    )
+    same = [
+        F.col("dataset") == F.col("n_dataset"),
+        F.col("idx") == F.col("n_idx"),
+        normalized_country(F.col("country")).eqNullSafe(F.col("n_country")),
+        F.col("site").eqNullSafe(F.col("n_site")),
+    ]
+
+    def cleared(still: str, repair: str) -> Column:
+        return (~F.coalesce(still, F.lit(False))).alias(f"cleared_by_{repair}")
+
+    return groups.where("stored").join(spelled, same, "left").select(
+        "dataset",
+        label_of("idx").alias("period"),
+        *GROUP,
+        cleared("repeats", "repeats"),
+        cleared("versions", "versions"),
+        cleared("s", "spelling"),
+        cleared("a", "all"),
+    )
+
+
 def rule_change_replay(facts: DataFrame, in_force: DataFrame, newest: DataFrame) -> DataFrame:
     """Monthly verdicts under the rules of their time and under the newest ones, where either breaches.
 

@@ -120,3 +120,8 @@ def release_checked_rows_job(spark: SparkSession, tables_dir: str, output: str |
     return stored.groupBy("dataset", "period", "outcome").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
     )
+
+
+def breach_data_defects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether repeated rows, old versions or untidy country codes caused each group's alert."""
+    return monthly_alerts.breach_data_defects(_facts(spark, tables_dir), _rules(spark, tables_dir))

@@ -20,6 +20,7 @@ NAMES = [
     "restatement_journal",
     "shared_cost_chargeback",
     "release_checked_rows",
+    "breach_data_defects",
 ]
 
 
