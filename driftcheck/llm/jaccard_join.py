@@ -1,8 +1,10 @@
 """Near-duplicate classes: a Jaccard join of documents on their word shingles.
 
-Documents meet when short bands of their min-hashes are equal.  Everything
-that meets, directly or through others, is compared exactly by signature
-trees, which hold token bitmaps and size ranges.
+Documents are candidates when short bands of their min-hashes are equal.
+Candidates meet only on shingles that are rare among them, so texts that share
+no more than a page template stay apart.  Everything that meets, directly or
+through others, is compared exactly by signature trees, which hold token
+bitmaps and size ranges.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftcheck.llm.components import connected_components
@@ -89,6 +91,59 @@ def set_summaries(length: int):
     return mapper
 
 
+def shingle_rows(length: int):
+    """Mapper from texts to one row for each shingle of their sets."""
+
+    def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in runs_of_words(batch.column("text"), LOWER_VALUES, 1 << 18):
+                sets = shingle_sets(words, length)
+                size = np.array([len(tokens) for tokens in sets])
+                rows = pa.array(np.repeat(np.arange(len(sets)) + words.first_row, size))
+                yield pa.record_batch(
+                    [
+                        batch.column("doc_id").take(rows),
+                        batch.column("text_row").take(rows),
+                        pa.array(np.repeat(size, size).astype(np.int32)),
+                        pa.array(np.concatenate(sets).view(np.int64)),
+                    ],
+                    names=["doc_id", "text_row", "n_shingles", "shingle"],
+                )
+
+    return mapper
+
+
+def meeting_shingles(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """The shingles on which ``texts`` (doc_id, text) have to meet, as columns doc_id and key.
+
+    A set that is similar to another shares ``percent`` of its shingles with it.
+    With all sets sorted by how many texts hold a shingle, rarest first, two
+    similar sets therefore share one before either has only that share less one
+    left.  A set with too few shingles that anyone else holds has no row at all.
+    """
+    shingles = stored(
+        texts.withColumn("text_row", F.monotonically_increasing_id()).mapInArrow(
+            shingle_rows(length), "doc_id long, text_row long, n_shingles int, shingle long"
+        ),
+        "candidate_shingles",
+    )
+    holders = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("text_row")
+    return (
+        shingles.join(holders, "shingle")
+        .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+        .withColumn("held", F.count(F.lit(1)).over(own))
+        .where(F.col("place") <= F.col("held") - F.ceil(F.col("n_shingles") * percent / 100) + 1)
+        .select("doc_id", F.col("shingle").alias("key"))
+    )
+
+
+def first_holders(keyed: DataFrame) -> DataFrame:
+    """Smallest doc_id, as column b, of every key that several documents have."""
+    holders = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    return holders.where("b < last").select("key", "b")
+
+
 def compare_meeting(length: int, percent: int):
     """Compare the texts of one block pair; return each text's link to the first of its group."""
 
@@ -122,7 +177,7 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, percent: int =
 
     Documents with equal sets are linked through the smallest of them, so
     exact copies cost one comparison together.  Others are read again only if
-    they met someone.
+    they are candidates.
     """
     summaries = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -137,9 +192,13 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, percent: int =
     leaders = linkable.join(
         firsts.select(F.col("first").alias("doc_id"), *same_set), ["doc_id", *same_set], "left_semi"
     )
-    keyed = stored(leaders.select("doc_id", F.explode("bands").alias("key")), "shingle_bands")
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    meetings = connected_components(keyed.join(hubs.select("key", "b"), "key").select(F.col("doc_id").alias("a"), "b"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    bands = stored(leaders.select("doc_id", F.explode("bands").alias("key")), "shingle_bands")
+    candidates = bands.join(first_holders(bands), "key", "left_semi").select("doc_id").distinct()
+    keyed = stored(
+        meeting_shingles(texts.join(candidates, "doc_id", "left_semi"), length, percent), "meeting_shingles"
+    )
+    meetings = connected_components(keyed.join(first_holders(keyed), "key").select(F.col("doc_id").alias("a"), "b"))
     members = meetings.select(F.col("node").alias("_doc"), F.col("component").alias("meeting")).union(
         meetings.select("component", "component").distinct()
     )
@@ -157,7 +216,6 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, percent: int =
         )
         .withColumn("crossed", F.col("low") < F.col("high"))
     )
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     links = (
         texts.join(dealt.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc"))
         .select("doc_id", "text", "meeting", "low", "high", "block", "crossed")

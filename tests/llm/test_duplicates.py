@@ -8,7 +8,7 @@ import pytest
 
 from driftcheck.llm.components import connected_components
 from driftcheck.llm.decontamination import contaminated_documents, edit_distance_within, without_benchmark
-from driftcheck.llm.jaccard_join import first_of_each_class, near_duplicate_classes
+from driftcheck.llm.jaccard_join import first_of_each_class, meeting_shingles, near_duplicate_classes
 from driftcheck.llm.repeated_passages import remove_repeated_passages
 from driftcheck.llm.signature_tree import similar_groups
 
@@ -69,6 +69,22 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert {tuple(r) for r in got} == expected_classes(rows)
 
 
+def test_texts_with_the_same_page_template_do_not_meet(spark):
+    rng = random.Random(8)
+    template = [f"menu{i}" for i in range(80)]
+    rows = []
+    for i in range(0, 600, 2):
+        words = [*template, *(f"w{rng.randrange(10**6)}" for _ in range(120))]
+        rows.append((i, " ".join(words)))
+        if i % 30 == 0:
+            words[150] = "edited"
+            rows.append((i + 1, " ".join(words)))
+    met = meeting_shingles(documents(spark, rows).select("doc_id", "text"), 5, 75).select("doc_id").distinct()
+    assert {r["doc_id"] for r in met.collect()} == {j for i in range(0, 600, 30) for j in (i, i + 1)}
+    got = near_duplicate_classes(documents(spark, rows)).collect()
+    assert {tuple(r) for r in got} == expected_classes(rows)
+
+
 def test_near_duplicates_keep_all_columns_and_one_of_each_class(spark):
     frame = documents(spark, made_up_texts(2))
     kept = first_of_each_class(frame)
