@@ -13,10 +13,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from driftcheck.operators.curation import read_latest
 from driftcheck.plans.allocation_checks import ALLOCATION_CHECK
-from driftcheck.sources.schemas import ALLOCATION_FACTS
+from driftcheck.sources.schemas import ALLOCATION_FACTS, COMPUTE_USAGE
 from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import read_table
 from driftcheck.streaming import jobs
@@ -40,7 +41,8 @@ def stream_usage_totals_job(spark: SparkSession, tables_dir: str, state: str | N
     """Monthly compute totals per country and fleet, each usage id once."""
     output, checkpoint = _dirs(spark, "stream_usage_totals", tables_dir, state, "compute_usage")
     jobs.stream_usage_once(jobs.read_table_stream(spark, tables_dir, "compute_usage"), output, checkpoint)
-    return jobs.usage_totals(spark.read.parquet(output))
+    stored = StructType([COMPUTE_USAGE[name] for name in jobs.USAGE_COLUMNS])
+    return jobs.usage_totals(spark.read.schema(stored).parquet(output))
 
 
 def stream_dedup_facts_job(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from driftcheck.operators.compare import match_sides
 from driftcheck.operators.curation import add_versions, latest_versions
 from driftcheck.plans.check import breaches_from_totals
 from driftcheck.sources.schemas import TABLES
+from driftcheck.sources.sinks import write_partitioned
 from driftcheck.spec import CheckSpec
 
 
@@ -83,19 +84,32 @@ def stream_once(stream: DataFrame, keys: list[str], output: str, checkpoint: str
     The stored rows themselves are the memory of what came before, so no key is
     held by an executor between micro-batches.  Rows lie under the number of
     their micro-batch, and a replayed micro-batch replaces its own rows only.
+    Below that they lie under their period, or ``other`` where its label is
+    malformed.  Copies have the same period, so a micro-batch reads only the
+    stored keys of the periods that it brings.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(keys)
-        seen_schema = StructType([batch.schema[key] for key in keys]).add("batch", "long")
+        rows = batch.withColumn("month", F.when(is_well_formed("period"), F.col("period")).otherwise("other"))
+        counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+        sizes = counts.collect()  # one row per month
+        fresh = rows.dropDuplicates(keys)
+        seen_schema = StructType([batch.schema[key] for key in keys]).add("batch", "long").add("month", "string")
         try:
             seen = spark.read.schema(seen_schema).parquet(output)
         except AnalysisException:
             seen = None  # nothing is stored before the first micro-batch
         if seen is not None:
-            fresh = fresh.join(seen.where(F.col("batch") < batch_id).select(*keys), keys, "left_anti")
-        fresh.select(*batch.columns).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+            earlier = seen.where((F.col("batch") < batch_id) & F.col("month").isin([row["month"] for row in sizes]))
+            fresh = fresh.join(earlier.select(*keys), keys, "left_anti")
+        write_partitioned(
+            fresh.select(*batch.columns, "month"),
+            os.path.join(output, f"batch={batch_id}"),
+            ["month"],
+            F.broadcast(spark.createDataFrame(sizes, counts.schema)),
+            spread_key=keys[0],
+        )
 
     _run(stream.writeStream.foreachBatch(append), checkpoint)
 
@@ -105,6 +119,9 @@ def stream_dedup_facts(stream: DataFrame, output: str, checkpoint: str) -> None:
     stream_once(stream, ["row_id", "delivery_id"], output, checkpoint)
 
 
+USAGE_COLUMNS = ["usage_id", "period", "country", "fleet", "cost", "vcpu_hours"]
+
+
 def usage_totals(once: DataFrame) -> DataFrame:
     """Monthly compute totals per country and fleet of usage rows that are stored once each."""
     return once.groupBy("period", "country", "fleet").agg(
@@ -116,8 +133,7 @@ def usage_totals(once: DataFrame) -> DataFrame:
 
 def stream_usage_once(stream: DataFrame, output: str, checkpoint: str) -> None:
     """The columns that usage totals need, each usage id once."""
-    narrow = stream.select("usage_id", "period", "country", "fleet", "cost", "vcpu_hours")
-    stream_once(narrow, ["usage_id"], output, checkpoint)
+    stream_once(stream.select(*USAGE_COLUMNS), ["usage_id"], output, checkpoint)
 
 
 def stream_snapshot_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> None:

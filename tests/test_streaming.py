@@ -73,7 +73,7 @@ def test_upsert_and_totals_resume_after_restart(spark, odd, delivery_files, tmp_
     assert_same_rows(curated, duck_rows(odd, reference_sql("plans/curate_allocation_snapshot.sql")))
     totals = spark.read.parquet(out_totals).collect()
     assert_same_rows(totals, duck_rows(odd, reference_sql("plans/stream_period_totals.sql")))
-    dedup = spark.read.parquet(out_dedup).drop("batch").collect()
+    dedup = spark.read.parquet(out_dedup).drop("batch", "month").collect()
     assert_same_rows(dedup, duck_rows(odd, reference_sql("plans/stream_dedup_facts.sql")))
 
 
@@ -133,6 +133,34 @@ def test_a_second_run_of_each_job_redoes_nothing(spark, sf0001, tmp_path):
     assert files(state) == stored
 
 
+def test_only_stored_rows_of_the_same_periods_are_read_again(spark, tmp_path):
+    # Made-up usage rows; a NULL and a malformed period share one folder.
+    def deliver(number, rows):
+        rows = spark.createDataFrame(rows, "usage_id long, period string")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+        jobs.stream_once(stream, ["usage_id"], str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        return sorted(path.name for path in (tmp_path / "out" / f"batch={number}").glob("month=*"))
+
+    assert deliver(0, [(1, "2025-01-01"), (1, "2025-01-01"), (2, "2025-02-01"), (3, None), (4, "2025/01/01")]) == [
+        "month=2025-01-01",
+        "month=2025-02-01",
+        "month=other",
+    ]
+    # Deliberately broken for the test: reading this month again would fail.
+    for file in (tmp_path / "out" / "batch=0" / "month=2025-01-01").glob("*.parquet"):
+        file.rename(tmp_path / "kept")
+        file.write_bytes(b"broken")
+        broken = file
+    assert deliver(1, [(2, "2025-02-01"), (3, None), (5, "2025-02-01")]) == ["month=2025-02-01"]
+    broken.with_name(f".{broken.name}.crc").unlink(missing_ok=True)
+    (tmp_path / "kept").replace(broken)
+    rows = spark.read.schema("usage_id long, period string").parquet(str(tmp_path / "out")).select("usage_id", "period")
+    assert sorted(map(str, map(tuple, rows.collect()))) == sorted(
+        map(str, [(1, "2025-01-01"), (2, "2025-02-01"), (3, None), (4, "2025/01/01"), (5, "2025-02-01")])
+    )
+
+
 def test_a_replaced_file_is_read_anew(spark, sf0001, sf001, tmp_path):
     jobs_of = {f"{name}_job": stream_jobs for name in NAMES}
     jobs_of |= {"merge_restatements_job": audit_jobs, "resume_request_batch_job": request_jobs}
