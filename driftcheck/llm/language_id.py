@@ -3,8 +3,8 @@
 Each language has a model of its words' letters, counted over all example
 texts.  The counts of all models lie in one sorted array of hashed n-grams.  A text
 gets the language whose model needs the fewest nats per letter, its cross-entropy.
-How sure that is, and which texts fit no language, is calibrated on examples that
-the models have not seen.
+How sure that is, and which texts fit no language, is calibrated on all examples,
+each measured by models of the parts of the examples that it is not in.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftcheck.llm.word_arrays import mixed
@@ -29,9 +31,11 @@ SYMBOL_BITS = 15
 # The models of all languages together have at most 2 ** SLOT_BITS entries, whatever the
 # size of the corpus.  N-grams that hash to one entry share their counts.
 SLOT_BITS = 22
-# One in so many examples is kept from the models for calibration, and the fit uses at most this many.
-HELD_BACK, CALIBRATION_TEXTS = 8, 4000
-# Share of the calibration texts of a language that may look foreign to it.
+# Examples fall into so many parts; the texts of each calibrate on models of the other parts.
+PARTS = 2
+# Sharpnesses to choose from.
+SHARPNESSES = 2.0 ** np.arange(-4, 5, 0.5)
+# Share of the examples of a language that may look foreign to it.
 FOREIGN_SHARE = 0.001
 # Distinct words that are scored at a time, and characters of one text that are split into words at a time.
 WORDS_AT_ONCE, BLOCK_CHARS = 1 << 17, 1 << 20
@@ -83,21 +87,20 @@ class TextWords:
 
 
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mapper from texts with their language to counts of letter n-grams."""
+    """Mapper from texts with their language and part to counts of letter n-grams."""
     for batch in batches:
         languages = batch.column("lang").dictionary_encode()
         texts = TextWords(batch.column("text"))
-        language = np.repeat(languages.indices.to_numpy(), np.diff(texts.bounds))
-        for number, name in enumerate(languages.dictionary.to_pylist()):
-            used, times = np.unique(texts.numbers[language == number], return_counts=True)
-            if not len(used):
-                continue
+        owner = np.repeat(languages.indices.to_numpy() * PARTS + batch.column("part").to_numpy(), np.diff(texts.bounds))
+        for number in np.unique(owner).tolist():
+            name, part = languages.dictionary[number // PARTS].as_py(), number % PARTS
+            used, times = np.unique(texts.numbers[owner == number], return_counts=True)
             grams, word = letter_grams([texts.words[i] for i in used.tolist()])
             distinct, which = np.unique(grams, return_inverse=True)
             total = np.bincount(which, weights=times[word]).astype(np.int64)
             yield pa.record_batch(
-                [pa.array([name] * len(distinct), pa.string()), pa.array(distinct), pa.array(total)],
-                names=["lang", "gram", "n"],
+                [pa.array([name] * len(distinct), pa.string()), pa.array([part] * len(distinct)), pa.array(distinct), pa.array(total)],
+                names=["lang", "part", "gram", "n"],
             )
 
 
@@ -190,12 +193,17 @@ class LanguageModels:
         return letters, entropy
 
 
-def learn_models(examples: DataFrame) -> LanguageModels:
-    """Models of every language in ``examples`` (lang, text), from the counts of all their texts."""
-    grams = stored(
-        examples.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
-        "letter_grams",
-    )
+def count_parts(examples: DataFrame) -> DataFrame:
+    """Letter n-grams of all ``examples`` (lang, text, part) with their count in each part."""
+    found = examples.mapInArrow(count_grams, "lang string, part long, gram long, n long")
+    counts = [F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"part_{part}") for part in range(PARTS)]
+    return stored(found.groupBy("lang", "gram").agg(*counts), "letter_grams")
+
+
+def learn_models(counted: DataFrame, left_out: int | None = None) -> LanguageModels:
+    """Models of every language from the counts of all parts, or of all but one."""
+    times = reduce(Column.__add__, [F.col(f"part_{part}") for part in range(PARTS) if part != left_out])
+    grams = counted.select("lang", "gram", times.alias("n")).where("n > 0")
     # Below the highest order, an n-gram counts the different symbols that come before it.
     levels = [grams.withColumn("k", F.lit(ORDER))]
     for order in range(ORDER - 1, 0, -1):
@@ -225,6 +233,40 @@ def learn_models(examples: DataFrame) -> LanguageModels:
     return LanguageModels(languages, slots, counts.astype(float), types.astype(float), np.minimum(discounts, 0.9))
 
 
+def language_chances(sharpness: float, letters: np.ndarray, entropy: np.ndarray) -> np.ndarray:
+    """Probability of each language; longer texts are told apart more surely."""
+    power = -sharpness * np.sqrt(letters)[:, None] * entropy
+    power = np.exp(power - power.max(axis=1, keepdims=True))
+    return power / power.sum(axis=1, keepdims=True)
+
+
+def measure_examples(shared: Broadcast):
+    """Mapper from texts with a letter to the nats per letter in their language, and the loss of each sharpness.
+
+    Losses are whole millionths of a nat, so their sums don't depend on the order of the texts.
+    """
+
+    def mapper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
+        number = {name: i for i, name in enumerate(models.languages)}
+        for batch in batches:
+            letters, entropy = models.entropies(batch.column("text"))
+            known = np.flatnonzero(letters)
+            names = batch.column("lang").take(pa.array(known))
+            letters, entropy = letters[known], entropy[known]
+            own = np.arange(len(known)), np.array([number[name] for name in names.to_pylist()], dtype=np.int64)
+            losses = np.empty((len(known), len(SHARPNESSES)), dtype=np.int64)
+            for column, sharpness in enumerate(SHARPNESSES):
+                chance = language_chances(sharpness, letters, entropy)[own] if len(known) else np.empty(0)
+                losses[:, column] = np.round(-1e6 * np.log(np.maximum(chance, 1e-9)))
+            yield pa.record_batch(
+                [names, pa.array(letters), pa.array(entropy[own]), pa.array(list(losses), pa.list_(pa.int64()))],
+                names=["lang", "letters", "nats", "losses"],
+            )
+
+    return mapper
+
+
 @dataclass
 class Calibration:
     """How sharply to tell languages apart, and the usual cross-entropy of each."""
@@ -233,35 +275,31 @@ class Calibration:
     usual: np.ndarray
     most: np.ndarray
 
-    def chances(self, letters: np.ndarray, entropy: np.ndarray) -> np.ndarray:
-        """Probability of each language; longer texts are told apart more surely."""
-        power = -self.sharpness * np.sqrt(letters)[:, None] * entropy
-        power = np.exp(power - power.max(axis=1, keepdims=True))
-        return power / power.sum(axis=1, keepdims=True)
-
     def foreign(self, letters: np.ndarray, entropy: np.ndarray, language: np.ndarray) -> np.ndarray:
         """Whether a text needs far more nats than texts of its language do."""
         own = entropy[np.arange(len(language)), language]
         return (own - self.usual[language]) * np.sqrt(letters) > self.most[language]
 
 
-def calibrate(letters: np.ndarray, entropy: np.ndarray, language: np.ndarray) -> Calibration:
-    """Fit to examples that the models have not seen; without any, nothing is foreign."""
-    languages = entropy.shape[1]
-    fitted = Calibration(1.0, np.zeros(languages), np.full(languages, np.inf))
-    if not len(letters):
+def quantiles(measured: DataFrame, value: Column, share: float, name: str) -> DataFrame:
+    """Quantile of ``value`` over all rows of each language; values count to a thousandth."""
+    counted = measured.groupBy("lang", F.round(value, 3).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("lang").agg(F.percentile("value", share, F.col("n")).alias(name))
+
+
+def calibrate(measured: DataFrame, languages: list[str]) -> Calibration:
+    """Fit to all measured examples; a language without any has no foreign texts."""
+    fitted = Calibration(1.0, np.zeros(len(languages)), np.full(len(languages), np.inf))
+    losses = measured.agg(*[F.sum(F.col("losses")[i]) for i in range(len(SHARPNESSES))]).first()
+    if losses[0] is None:
         return fitted
-    rows, best = np.arange(len(letters)), -np.inf
-    for sharpness in 2.0 ** np.arange(-4, 5, 0.5):
-        chance = Calibration(sharpness, fitted.usual, fitted.most).chances(letters, entropy)[rows, language]
-        fit = float(np.log(np.maximum(chance, 1e-9)).mean())
-        if fit > best:
-            best, fitted.sharpness = fit, float(sharpness)
-    for number in np.unique(language).tolist():
-        own = language == number
-        nats = entropy[own, number]
-        fitted.usual[number] = np.median(nats)
-        fitted.most[number] = np.quantile((nats - fitted.usual[number]) * np.sqrt(letters[own]), 1 - FOREIGN_SHARE)
+    fitted.sharpness = float(SHARPNESSES[np.argmin(losses)])
+    usual = quantiles(measured, F.col("nats"), 0.5, "usual")
+    excess = (F.col("nats") - F.col("usual")) * F.sqrt("letters")
+    most = quantiles(measured.join(F.broadcast(usual), "lang"), excess, 1 - FOREIGN_SHARE, "most")
+    for row in usual.join(most, "lang").collect():
+        number = languages.index(row["lang"])
+        fitted.usual[number], fitted.most[number] = row["usual"], row["most"]
     return fitted
 
 
@@ -276,29 +314,23 @@ def identify_languages(documents: DataFrame, examples: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     examples = examples.select("lang", "text").where("lang is not null and text is not null")
-    held_back = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0
-    models = learn_models(examples.where(~held_back))
+    # Copies of a text fall into one part, so no model has seen the texts that it measures.
+    examples = examples.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)))
+    counted = count_parts(examples)
+    measured = []
+    for part in range(PARTS):
+        others = learn_models(counted, left_out=part)
+        if others.languages:
+            shared = spark.sparkContext.broadcast(others)
+            own = examples.where((F.col("part") == part) & F.col("lang").isin(others.languages)).select("lang", "text")
+            found = own.mapInArrow(measure_examples(shared), "lang string, letters long, nats double, losses array<long>")
+            measured.append(stored(found, "measured_examples"))
+            shared.destroy()
+    models = learn_models(counted)
     shared = spark.sparkContext.broadcast(models)
-    calibration = Calibration(1.0, np.zeros(0), np.zeros(0))
-    if models.languages:
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                letters, entropy = shared.value.entropies(batch.column("text"))
-                yield pa.record_batch(
-                    [batch.column("lang"), pa.array(letters), pa.array(list(entropy), pa.list_(pa.float64()))],
-                    names=["lang", "letters", "entropy"],
-                )
-
-        measured = examples.where(held_back & F.col("lang").isin(models.languages)).mapInArrow(
-            measure, "lang string, letters long, entropy array<double>"
-        )
-        sample = measured.where("letters > 0").orderBy(F.xxhash64("lang", "letters", "entropy")).limit(CALIBRATION_TEXTS).collect()
-        calibration = calibrate(
-            np.array([row["letters"] for row in sample]),
-            np.array([row["entropy"] for row in sample]).reshape(-1, len(models.languages)),
-            np.array([models.languages.index(row["lang"]) for row in sample], dtype=np.int64),
-        )
+    calibration = Calibration(1.0, np.zeros(len(models.languages)), np.full(len(models.languages), np.inf))
+    if measured:
+        calibration = calibrate(reduce(DataFrame.unionByName, measured), models.languages)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
@@ -310,7 +342,7 @@ def identify_languages(documents: DataFrame, examples: DataFrame) -> DataFrame:
                 letters, entropy = models.entropies(batch.column("text"))
                 known = letters > 0
                 best[known] = entropy[known].argmin(axis=1)
-                score[known] = calibration.chances(letters[known], entropy[known]).max(axis=1)
+                score[known] = language_chances(calibration.sharpness, letters[known], entropy[known]).max(axis=1)
                 foreign[known] = calibration.foreign(letters[known], entropy[known], best[known])
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(foreign, mask=~known)],

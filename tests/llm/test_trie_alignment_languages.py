@@ -4,9 +4,10 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from driftcheck.llm.language_id import identify_languages
+from driftcheck.llm.language_id import FOREIGN_SHARE, SHARPNESSES, calibrate, identify_languages
 from driftcheck.llm.prefix_trie import conversation_trie
 from driftcheck.llm.token_alignment import align_tokens
 
@@ -149,3 +150,30 @@ def test_languages_on_unseen_texts(spark):
     assert got[900]["score"] == 0 and got[900]["is_foreign"] is None
     without = identify_languages(frame, learned.limit(0)).collect()
     assert {row["lang_pred"] for row in without} == {"und"} and len(without) == len(got)
+
+
+def test_every_example_teaches_its_language(spark):
+    # Made-up languages with one text each, written in letters of their own.
+    letters = {f"l{i:02}": [chr(0x4E00 + 8 * i + j) for j in range(8)] for i in range(40)}
+    learned = spark.createDataFrame([(lang, "".join(own) * 3) for lang, own in letters.items()], "lang string, text string")
+    asked = spark.createDataFrame([(i, "".join(own[2:7])) for i, own in enumerate(letters.values())], "doc_id long, text string")
+    got = {row["doc_id"]: row["lang_pred"] for row in identify_languages(asked, learned).collect()}
+    assert got == dict(enumerate(letters))
+
+
+def test_calibration_uses_every_measured_text(spark):
+    rng = np.random.default_rng(11)
+    # Made-up measures; the few rows with a high loss at all but one sharpness decide which is best.
+    count, best = 9001, 5
+    letters, nats = rng.integers(1, 9, (2, count)) ** 2, rng.integers(1000, 4000, (2, count)) / 1000
+    losses = np.tile(np.arange(len(SHARPNESSES)), (count, 1))
+    losses[-3:] = 10**6
+    losses[-3:, best] = 0
+    rows = [(lang, int(letters[i, j]), float(nats[i, j]), losses[j].tolist()) for i, lang in enumerate(["aa", "bb"]) for j in range(count)]
+    measured = spark.createDataFrame(rows, "lang string, letters long, nats double, losses array<long>")
+    got = calibrate(measured, ["aa", "bb", "cc"])
+    usual = np.median(nats, axis=1)
+    most = np.quantile((nats - usual[:, None]) * np.sqrt(letters), 1 - FOREIGN_SHARE, axis=1)
+    assert got.sharpness == SHARPNESSES[best]
+    assert got.usual.tolist() == pytest.approx([*usual, 0])
+    assert got.most.tolist() == pytest.approx([*most, np.inf])
