Release outcomes are found before whole rows move

Symptom: release_checked_rows shuffled every stored row, memo text included, three times.
Evidence: on 0.06 GB of facts (2.39 million rows) it wrote 580 MB of shuffle data; 162 MB matched the newest versions, 140 MB the checked months and 150 MB the alerts.
Fix: newest_rows can extend the latest versions while they are narrow, so delivery, month and alert are looked up there and whole rows are shuffled once; the checked months, at most one row per dataset and month, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 814 s, shuffle 5.18 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.51 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 3430 -> 3262 s, shuffle 31.15 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 9.02 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 814 -> 912 s, shuffle 5.18 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.50 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 604 -> 370 MB.

@@ -10,6 +10,7 @@ from the larger ``delivery_id``.  Rows equal in ``row_id`` and
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +58,27 @@ def write_curated(curated: DataFrame, path: str, sizes: DataFrame | None = None)
     return stored.select(*curated.columns)
 
 
-def newest_rows(files: DataFrame, key: str = "row_id") -> DataFrame:
+def newest_rows(
+    files: DataFrame, key: str = "row_id", extend: Callable[[DataFrame], DataFrame] | None = None, needs: Sequence[str] = ()
+) -> DataFrame:
     """``latest_versions`` of a DataFrame that reads Parquet files.
 
     The latest version is found from the narrow version columns and the row's place in its
     file.  Whole rows are then only matched with those places, so wide columns such as memo text
     are shuffled once and never sorted or aggregated.
+
+    ``extend`` can add columns to the latest versions.  It gets them before whole rows are matched, with
+    their ``needs`` columns and their places, so its joins move narrow rows only.
     """
+    place = ["_file", "_at"]
     placed = files.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
-    latest = F.max(F.struct(*VERSION_ORDER, "_file", "_at")).alias("_latest")
-    places = placed.groupBy(key).agg(latest).select("_latest._file", "_latest._at")
-    return placed.join(places.hint("shuffle_hash"), ["_file", "_at"], "left_semi").select(*files.columns)
+    latest = F.max(F.struct(*dict.fromkeys([*VERSION_ORDER, *place, *needs]))).alias("_latest")
+    places = placed.groupBy(key).agg(latest).select(*[f"_latest.{name}" for name in [*place, *needs]])
+    if extend is None:
+        return placed.join(places.hint("shuffle_hash"), place, "left_semi").select(*files.columns)
+    extended = extend(places).drop(*needs)
+    added = [name for name in extended.columns if name not in place]
+    return placed.join(extended.hint("shuffle_hash"), place).select(*files.columns, *added)
 
 
 def add_versions(rows: DataFrame, table_path: str, part: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftcheck.functions.periods import is_well_formed
 from driftcheck.operators import deliveries, monthly_alerts, postings
 from driftcheck.operators.curation import newest_rows
-from driftcheck.operators.release import release_outcomes
+from driftcheck.operators.release import DECIDING, release_outcomes
 from driftcheck.sources import rule_files
 from driftcheck.sources.staging import state_dir
 from driftcheck.sources.tables import new_run_dir, read_table
@@ -114,7 +114,7 @@ def release_checked_rows_job(spark: SparkSession, tables_dir: str, output: str |
     path = output or state_dir(spark, "release_checked_rows", tables_dir, "allocation_facts")
     facts, manifest = _facts(spark, tables_dir), read_table(spark, tables_dir, "snapshot_manifest")
     ledger = alert_review_ledger_job(spark, tables_dir)
-    outcomes = release_outcomes(newest_rows(facts), facts, manifest, ledger)
+    outcomes = newest_rows(facts, extend=lambda latest: release_outcomes(latest, facts, manifest, ledger), needs=DECIDING)
     outcomes.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = spark.read.schema(outcomes.schema).parquet(path)
     return stored.groupBy("dataset", "period", "outcome").agg(

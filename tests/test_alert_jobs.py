@@ -2,8 +2,10 @@
 
 import pytest
 
+from driftcheck.operators.curation import newest_rows
 from driftcheck.operators.deliveries import snapshot_maturity
 from driftcheck.operators.postings import shared_cost_chargeback
+from driftcheck.operators.release import DECIDING, release_outcomes
 from driftcheck.plans import alert_jobs
 from helpers import assert_same_rows, duck_rows, reference_sql
 
@@ -54,3 +56,40 @@ def test_maturity_follows_each_delivery(spark):
     facts = raw.withColumn("amount", raw.amount.cast("decimal(18,2)"))
     got = sorted((r["delivery_id"], r["known_rows"], float(r["known_amount"])) for r in snapshot_maturity(facts, manifest).collect())
     assert got == [(1, 2, 12.0), (2, 3, 13.0), (3, 3, 13.0)]
+
+
+def exchanges_with(plan, column: str) -> int:
+    """How many shuffles and broadcasts of a physical plan move the column."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return exchanges_with(plan.executedPlan(), column)
+    moves = "Exchange" in plan.nodeName() and column in [plan.output().apply(i).name() for i in range(plan.output().size())]
+    return moves + sum(exchanges_with(plan.children().apply(i), column) for i in range(plan.children().size()))
+
+
+def test_outcomes_are_found_before_whole_rows_move(spark, tmp_path):
+    # Made-up rows: copies, an outdated version, missing groups, an unlisted delivery and one that is listed twice.
+    now, before = "2025-02-01", "2025-01-01"
+    rows = [
+        (1, 1, before, "DE", "a", 1), (2, 2, now, "DE", "a", 1), (2, 2, now, "DE", "a", 1), (3, 2, now, "FR", "a", 1), (3, 4, now, "DE", "b", 2),
+        (4, 2, now, None, None, 1), (5, 2, now, "FR", None, None), (6, 9, now, "FR", "a", 1), (7, 3, now, "FR", "a", 1), (8, 5, now, "FR", "a", 1),
+    ]
+    raw = spark.createDataFrame(rows, "row_id long, delivery_id long, period string, country string, site string, loaded_at int")
+    facts = raw.selectExpr(
+        "*", "'alloc_final' dataset", "1.00BD amount", "1.00BD units", "1.00BD hours", "concat('text of ', row_id) memo"
+    )
+    facts.write.parquet(str(tmp_path / "facts"))
+    stored = spark.read.parquet(str(tmp_path / "facts"))
+    deliveries = [(1, "complete"), (2, "complete"), (3, "partial"), (4, "replacement"), (5, "complete"), (5, "complete")]
+    manifest = spark.createDataFrame(deliveries, "delivery_id long, status string")
+    alerts = [("DE", "a", False), ("DE", "a", None), ("DE", "b", None), ("DE", "b", True), (None, None, None), ("FR", None, False)]
+    ledger = spark.createDataFrame(alerts, "country string, site string, is_issue boolean").selectExpr(
+        "*", "'alloc_final' dataset", f"'{now}' period"
+    )
+    found = newest_rows(stored, extend=lambda latest: release_outcomes(latest, stored, manifest, ledger), needs=DECIDING)
+    assert found.columns == [*stored.columns, "outcome"]
+    assert exchanges_with(found._jdf.queryExecution().executedPlan(), "memo") == 1
+    got = sorted((r["row_id"], r["delivery_id"], r["memo"][8:], r["outcome"]) for r in found.collect())
+    assert got == [
+        (1, 1, "1", "unchecked"), (2, 2, "2", "open"), (3, 4, "3", "issue"), (4, 2, "4", "open"), (5, 2, "5", "released"),
+        (6, 9, "6", "partial"), (7, 3, "7", "partial"), (8, 5, "8", "released"), (8, 5, "8", "released"),
+    ]
