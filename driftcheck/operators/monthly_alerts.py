Data defects of alerts: rows meet once and are summed before the repairs

Symptom: breach_data_defects shuffled every stored row twice and then summed five copies of it.
Evidence: on 0.06 GB of facts (2.39 million rows) it wrote 403 MB of shuffle data; 114 MB found copies, 113 MB the latest versions and 102 MB were partial sums of the five repairs.
Fix: one shuffle by row_id serves copies and latest versions, and each group is summed before it is spread over the repairs; the checked months, at most one row per dataset and month, are broadcast. Copies of a row within one input split are now combined after the shuffle, not before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 742 s, shuffle 2.72 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 386 -> 338 MB; at 6 GB of input CPU 3511 -> 2457 s, shuffle 16.78 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 338 MB; with hot keys, at 1 GB of input CPU 979 -> 763 s, shuffle 2.72 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 386 -> 338 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from driftcheck.functions.change import THRESHOLD_TYPE, exact_percent_change
 from driftcheck.functions.periods import is_well_formed, label_of, month_index
 from driftcheck.operators.audits import normalized_country
-from driftcheck.operators.curation import VERSION_ORDER, version_key
+from driftcheck.operators.curation import version_key
 from driftcheck.operators.joins import broadcast_if_bounded
 from driftcheck.operators.rule_audits import owners_frame
 
@@ -235,39 +235,38 @@ def breach_data_defects(facts: DataFrame, rules: DataFrame) -> DataFrame:
     ``spelling`` puts country codes in their normal form, ``all`` does the last two.  A repair clears an alert when
     the group no longer breaches or has no rows left; under the last two, the group with the normal code is meant.
     """
-    # Copies collapse into one row with their number; memo texts take no part.
+    # All versions of a row meet in one task, which then finds copies and the latest version; memo texts take no part.
     values = F.struct("dataset", "period", *GROUP, *METRICS)
-    versions = facts.groupBy("row_id", "delivery_id").agg(
+    versions = facts.repartition("row_id").groupBy("row_id", "delivery_id").agg(
         F.max("loaded_at").alias("loaded_at"), F.max(values).alias("row"), F.count(F.lit(1)).alias("copies")
     )
-    newest = F.row_number().over(Window.partitionBy("row_id").orderBy(*[F.desc(c) for c in VERSION_ORDER])) == 1
-    normal = normalized_country(F.col("row.country"))
-    latest = F.col("newest").cast("long")
+    newest = version_key().eqNullSafe(F.max(version_key()).over(Window.partitionBy("row_id")))
+    rows = owned_rows(versions.select("copies", newest.alias("newest"), "row.*"), "copies", "newest")
+    # Each group is summed under every way of counting its rows before it is spread over the repairs.
+    counted = {"stored": F.col("copies"), "repeats": F.lit(1), "versions": F.when(F.col("newest"), 1)}
+    sums = rows.groupBy("dataset", "idx", *GROUP).agg(
+        F.max("newest").alias("has_newest"),
+        *[F.struct(*[F.sum(F.col(m) * times).alias(m) for m in METRICS]).alias(name) for name, times in counted.items()],
+    )
+    normal = normalized_country("country")
     states = [
-        ("stored", F.col("row.country"), F.col("copies")),
-        ("repeats", F.col("row.country"), F.lit(1)),
-        ("versions", F.col("row.country"), latest),
-        ("spelling", normal, F.col("copies")),
-        ("all", normal, latest),
+        ("stored", F.col("country"), "stored"),
+        ("repeats", F.col("country"), "repeats"),
+        ("versions", F.col("country"), "versions"),
+        ("spelling", normal, "stored"),
+        ("all", normal, "versions"),
     ]
     repaired = F.array(
-        *[F.struct(F.lit(n).alias("state"), c.alias("country"), t.cast("long").alias("times")) for n, c, t in states]
-    )
-    rows = (
-        versions.withColumn("newest", newest)
-        .select("row", F.inline(repaired))
-        .where("times > 0")
-        .select(
-            "state",
-            "row.dataset",
-            "row.period",
-            "country",
-            "row.site",
-            *[(F.col(f"row.{m}") * F.col("times")).cast("decimal(28,2)").alias(m) for m in METRICS],
-        )
+        *[
+            F.struct(F.lit(state).alias("state"), country.alias("country"), F.lit(how).alias("how"), F.col(how).alias("sums"))
+            for state, country, how in states
+        ]
     )
-    months = paired_months(owned_rows(facts)).select("dataset", "idx").distinct()
-    changes = metric_changes(paired_months(owned_rows(rows, "state"), "state", months=months), "state")
+    spread = sums.select("dataset", "idx", "site", "has_newest", F.inline(repaired)).where("how != 'versions' or has_newest")
+    # At most one row per month and dataset with an owner, however many rows are stored.
+    months = F.broadcast(paired_months(owned_rows(facts)).select("dataset", "idx").distinct())
+    paired = paired_months(spread.select("state", "dataset", "idx", *GROUP, "sums.*"), "state", months=months)
+    changes = metric_changes(paired, "state")
     breaching = with_threshold(changes, owner_limits(rules)).where(exceeds())
     flags = [F.max(F.col("state") == name).alias(name) for name, *_ in states]
     groups = breaching.groupBy("dataset", "idx", *GROUP).agg(*flags)

@@ -4,6 +4,7 @@ import pytest
 
 from driftcheck.operators.curation import newest_rows
 from driftcheck.operators.deliveries import snapshot_maturity
+from driftcheck.operators.monthly_alerts import breach_data_defects
 from driftcheck.operators.postings import shared_cost_chargeback
 from driftcheck.operators.release import DECIDING, release_outcomes
 from driftcheck.plans import alert_jobs
@@ -93,3 +94,30 @@ def test_outcomes_are_found_before_whole_rows_move(spark, tmp_path):
         (1, 1, "1", "unchecked"), (2, 2, "2", "open"), (3, 4, "3", "issue"), (4, 2, "4", "open"), (5, 2, "5", "released"),
         (6, 9, "6", "partial"), (7, 3, "7", "partial"), (8, 5, "8", "released"), (8, 5, "8", "released"),
     ]
+
+
+def test_rows_meet_once_to_find_what_caused_an_alert(spark, tmp_path):
+    # Made-up rows of January, then of February with copies, old versions, untidy codes and missing groups and amounts.
+    groups = [("DE", "a"), ("FR", "a"), ("IT", "a"), ("ES", "a"), (None, "a"), ("PL", None)]
+    january = [(number, 1, "2025-01-01", *group, "10", 1) for number, group in enumerate(groups)]
+    february = [
+        (10, 2, "DE", "a", "10", 2), (10, 2, "DE", "a", "10", 2), (11, 2, "FR", "a", "90", 2), (11, 3, "FR", "a", "10", 3),
+        (12, 2, " it", "a", "10", 2), (13, 2, "ES", "a", "90", 2), (13, 3, "ES", "b", None, 2), (14, 2, None, "a", "10", 2),
+        (15, None, "PL", None, "10", None), (15, None, "PL", None, "10", None), (16, 2, "es ", "a", None, 2),
+    ]
+    rows = january + [(row, delivery, "2025-02-01", *rest) for row, delivery, *rest in february]
+    raw = spark.createDataFrame(rows, "row_id long, delivery_id long, period string, country string, site string, amount string, day int")
+    facts = raw.selectExpr(
+        "* except (amount, day)", "'alloc_final' dataset", "cast(amount as decimal(18,2)) amount", "1.00BD units", "cast(null as decimal(18,2)) hours",
+        "timestamp_seconds(day * 86400) loaded_at",
+    )
+    facts.coalesce(1).write.parquet(str(tmp_path / "facts"))
+    rules = spark.createDataFrame([], "pipeline string, module string, country_code string, metric_type string, threshold decimal(22,2)")
+    found = breach_data_defects(spark.read.parquet(str(tmp_path / "facts")), rules)
+    # The groups are joined with themselves, so the one shuffle of their rows stands twice in the plan.
+    assert exchanges_with(found._jdf.queryExecution().executedPlan(), "row_id") == 2
+    got = {(r["country"], r["site"]): "".join("-x"[r[f"cleared_by_{by}"]] for by in ("repeats", "versions", "spelling", "all")) for r in found.collect()}
+    assert got == {
+        ("DE", "a"): "xx-x", ("FR", "a"): "-x-x", (" it", "a"): "--xx", ("ES", "a"): "-x--", ("ES", "b"): "----", ("es ", "a"): "----",
+        (None, "a"): "----", ("PL", None): "----",
+    }
