Token alignment: texts meet the corpus counts with their pairs, not their words

Symptom: op12_token_alignment shuffled twice as much as it read.
Evidence: on 0.51 GB of documents it wrote 1122 MB of shuffle data; 1006 MB were lists of every word of each text and the tables of what each word links.
Fix: each text now holds its distinct id pairs and how often it has each, so repeated words take no more room and the word tables are not stored or moved.
Effect: at 0.6 GB of input CPU 708 -> 628 s, shuffle 1.26 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.86 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 144 -> 118 MB; at 6 GB of input CPU 6106 -> 5546 s, shuffle 12.61 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 8.61 GB, longest task 133 -> 134 s, peak JVM execution memory of a task 219 -> 170 MB; with hot keys, at 0.6 GB of input CPU 275 -> 282 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.34 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -265,8 +265,8 @@ def _aligner(a: bytes, b: bytes) -> PieceAligner:
 
 
 ALIGNED = (
-    "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pieces array<int>, "
-    "pairs array<long>, documents array<int>, piece_links array<int>, piece_ends array<int>"
+    "chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
+    "places array<int>, times array<int>, pairs array<long>, documents array<int>"
 )
 
 
@@ -296,11 +296,6 @@ def align_chunks(definitions):
     return mapper
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
-
-
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All positions of ranges, range by range."""
     before = np.cumsum(counts) - counts
@@ -332,12 +327,15 @@ def _chunk(aligner: PieceAligner, doc_ids: pa.Array, texts: pa.Array, chunk: int
     count = known.link_ends[used + 1] - known.link_ends[used]
     pairs, piece_links = np.unique(known.links[_spread(known.link_ends[used], count)], return_inverse=True)
     stops = np.cumsum(count)
-    # How many of the chunk's texts hold each pair: distinct pieces of a text first, then distinct pairs.
-    held = _distinct(row_of * len(used) + pieces)
+    # How often each text has each pair: distinct pieces of a text first, then distinct pairs.
+    held, repeats = np.unique(row_of * len(used) + pieces, return_counts=True)
     text, piece = np.divmod(held, max(len(used), 1))
     in_text = piece_links[_spread(stops[piece] - count[piece], count[piece])]
-    seen = _distinct(np.repeat(text, count[piece]) * len(pairs) + in_text)
-    documents = np.bincount(seen % max(len(pairs), 1), minlength=len(pairs))
+    seen, which = np.unique(np.repeat(text, count[piece]) * len(pairs) + in_text, return_inverse=True)
+    times = np.bincount(which, weights=np.repeat(repeats, count[piece]), minlength=len(seen))
+    text, places = np.divmod(seen, max(len(pairs), 1))
+    documents = np.bincount(places, minlength=len(pairs))
+    text_ends = pa.array(np.searchsorted(text, np.arange(rows + 1)).astype(np.int32))
 
     def totals(values: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(values)])
@@ -359,11 +357,10 @@ def _chunk(aligner: PieceAligner, doc_ids: pa.Array, texts: pa.Array, chunk: int
             *[pa.array(totals(known.sizes[entry, i])) for i in range(3)],
             pa.array(totals(count[pieces])),
             pa.array([";".join(names[a:b]) for a, b in zip(spans[:-1], spans[1:], strict=True)], pa.string()),
-            pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces.astype(np.int32))),
+            pa.ListArray.from_arrays(text_ends, pa.array(places.astype(np.int32))),
+            pa.ListArray.from_arrays(text_ends, pa.array(times.astype(np.int32))),
             beside_first(pairs),
             beside_first(documents.astype(np.int32)),
-            beside_first(piece_links.astype(np.int32)),
-            beside_first(stops.astype(np.int32)),
         ],
         names=[part.split()[0] for part in ALIGNED.split(", ")],
     )
@@ -372,18 +369,12 @@ def _chunk(aligner: PieceAligner, doc_ids: pa.Array, texts: pa.Array, chunk: int
 def add_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:
     """Sum up the corpus-wide counts of each text's links; both tables hold one chunk."""
     counts = counts.sort_by("place")
-    total, best = counts.column("total").to_numpy(), counts.column("best").to_numpy()
-    tables = texts.filter(pc.is_valid(texts.column("piece_ends")))
-    stops = tables.column("piece_ends").combine_chunks().flatten().to_numpy().astype(np.int64)
-    links = tables.column("piece_links").combine_chunks().flatten().to_numpy()
-    pieces = texts.column("pieces").combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())])
-    used = pieces.flatten().to_numpy()
+    places = texts.column("places").combine_chunks()
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(places).to_numpy())])
+    held, times = places.flatten().to_numpy(), texts.column("times").combine_chunks().flatten().to_numpy().astype(np.int64)
     sums = []
-    for values in (best.astype(np.int64), total):
-        along = np.concatenate([[0], np.cumsum(values[links])])
-        of_piece = along[stops] - along[np.concatenate([[0], stops[:-1]])[: len(stops)]]
-        along = np.concatenate([[0], np.cumsum(of_piece[used])])
+    for name in ("best", "total"):
+        along = np.concatenate([[0], np.cumsum(counts.column(name).to_numpy()[held] * times)])
         sums.append(pa.array(along[bounds[1:]] - along[bounds[:-1]]))
     kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     return pa.table([*[texts.column(name) for name in kept], *sums, texts.column("groups")], [*kept, "n_best", "count_sum", "groups"])

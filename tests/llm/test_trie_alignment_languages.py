@@ -3,13 +3,15 @@
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftcheck.llm.language_id import FOREIGN_SHARE, SHARPNESSES, calibrate, identify_languages
 from driftcheck.llm.prefix_trie import conversation_trie
-from driftcheck.llm.token_alignment import align_tokens
+from driftcheck.llm.token_alignment import ByteLevelTokens, PieceAligner, PieceTokens, _chunk, align_tokens
 
 TURNS = "conv_id long, turns array<struct<role: string, text: string>>, depth int, part string"
 
@@ -131,6 +133,20 @@ def test_alignment_equals_brute_force(spark):
     assert align_tokens(frame.limit(0), *files).collect() == []
 
 
+def test_repeated_words_of_a_text_are_held_once():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    byte_level, piece_model = [Path(folder, name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligner = PieceAligner(ByteLevelTokens(byte_level), PieceTokens(piece_model))
+    texts = ["the cat and " * 5000, None, "", "the", "the"]
+    chunk = _chunk(aligner, pa.array(range(len(texts))), pa.array(texts), 0)
+    rows = chunk.to_pylist()
+    assert max(len(value) for row in rows for value in row.values() if isinstance(value, list)) < 10
+    assert [sum(row["times"]) for row in rows] == [row["n_links"] for row in rows]
+    assert rows[0]["n_links"] >= 15000 and rows[1]["places"] == rows[2]["places"] == [] and rows[3]["places"] == rows[4]["places"]
+
+
 def test_languages_on_unseen_texts(spark):
     rng = random.Random(5)
     # Made-up languages: words of two or three syllables from different sets.
